@@ -23,10 +23,9 @@ def tokenize(text) -> Column:
     dropped; empty text gives ``[""]`` and text made only of separators gives
     ``[]``. NULL text gives NULL.
     """
-    low = F.lower(_col(text))
-    stripped = F.regexp_replace(low, WHITESPACE_CLASS + r"+\z", "")
-    return (F.when(low == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
+    t = _col(text)
+    stripped = F.regexp_replace(F.lower(t), WHITESPACE_CLASS + r"+\z", "")
+    return (F.when(t.rlike(r"\A" + WHITESPACE_CLASS + r"+\z"), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, WHITESPACE_CLASS)))
 
 

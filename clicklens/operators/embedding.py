@@ -115,28 +115,26 @@ def collect_labels(label_vecs: DataFrame) -> list[tuple[int, str, list[float]]]:
     return [(int(r["position"]), r["topic"], [float(x) for x in r["vector"]]) for r in rows]
 
 
-def cosine_from_sums(label_vec: list[float], dim: int) -> Column:
-    """Cosine of the summed document vector ``s0..`` with one label vector;
-    0 when either norm is 0."""
-    lnorm = math.sqrt(sum(x * x for x in label_vec))
-    if lnorm == 0.0:
-        return F.lit(0.0)
-    dot = None
-    for i, x in enumerate(label_vec):
-        if x == 0.0:
-            continue
-        term = F.col(f"s{i}") * F.lit(x)
-        dot = term if dot is None else dot + term
-    if dot is None:
-        return F.lit(0.0)
-    dnorm = F.sqrt(sum((F.col(f"s{i}") * F.col(f"s{i}") for i in range(1, dim)),
-                       F.col("s0") * F.col("s0")))
-    return F.when(dnorm > 0, dot / (dnorm * F.lit(lnorm))).otherwise(F.lit(0.0))
-
-
-def score_array(labels: list[tuple[int, str, list[float]]], dim: int) -> Column:
-    """Scores against every label, in label order."""
-    return F.array(*[cosine_from_sums(vec, dim) for _, _, vec in labels])
+def with_scores(sums: DataFrame, labels: list[tuple[int, str, list[float]]], dim: int,
+                name: str = "_scores") -> DataFrame:
+    """Add the array of cosine scores against every label, in label order;
+    a score is 0 when either vector's norm is 0.
+
+    Scoring runs once per document (not per token), so it is written as one
+    higher-order expression over a literal label matrix: compact to plan and
+    compile, and cheap next to the per-token work before it.
+    """
+    norms = [math.sqrt(sum(x * x for x in vec)) for _, _, vec in labels]
+    unit = F.array(*[F.array(*[F.lit(x / n if n > 0 else 0.0) for x in vec])
+                     for (_, _, vec), n in zip(labels, norms)])
+    doc = F.array(*[F.col(f"s{i}") for i in range(dim)])
+    dot = lambda u: F.aggregate(F.zip_with("_doc", u, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    return (sums.withColumn("_doc", doc)
+            .withColumn("_dn", F.sqrt(F.aggregate("_doc", F.lit(0.0), lambda acc, x: acc + x * x)))
+            .withColumn(name, F.when(F.col("_dn") > 0,
+                                     F.transform(unit, lambda u: dot(u) / F.col("_dn")))
+                        .otherwise(F.array_repeat(F.lit(0.0), len(labels))))
+            .drop("_doc", "_dn"))
 
 
 def nearest_label(labels: list[tuple[int, str, list[float]]], scores: Column) -> Column:
@@ -147,7 +145,7 @@ def nearest_label(labels: list[tuple[int, str, list[float]]], scores: Column) ->
 
 def classify_sums(sums: DataFrame, labels: list[tuple[int, str, list[float]]], dim: int) -> DataFrame:
     """Add ``topic`` to a table of summed vectors."""
-    return (sums.withColumn("_scores", score_array(labels, dim))
+    return (with_scores(sums, labels, dim)
             .withColumn("topic", nearest_label(labels, F.col("_scores")))
             .drop("_scores"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.text import tokenize
 from clicklens.operators.embedding import (classify_sums, collect_labels, embed_token_sums,
                                            expand_copies, label_vectors, mean_vector,
-                                           score_array, vector_dim)
+                                           vector_dim, with_scores)
 from clicklens.operators.ranking import top_k_per_group
 
 LINE_KEY = ["source_file", "line_no"]
@@ -61,8 +61,8 @@ class TopicModel:
         sums = article_sums(articles, self.vectors, self.dim)
         meta = F.array(*[F.struct(F.lit(p).alias("position"), F.lit(t).alias("topic"))
                          for p, t, _ in self.labels])
-        scored = sums.select("id", "copies", F.arrays_zip(meta.alias("m"),
-                                                          score_array(self.labels, self.dim).alias("s")).alias("z"))
+        scored = (with_scores(sums, self.labels, self.dim)
+                  .select("id", "copies", F.arrays_zip(meta.alias("m"), F.col("_scores").alias("s")).alias("z")))
         return (expand_copies(scored)
                 .select("id", F.explode("z").alias("e"))
                 .select("id", F.col("e.m.position").cast("int").alias("position"),

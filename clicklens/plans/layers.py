@@ -18,8 +18,23 @@ def silver_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return clean_clickstream(bronze_clicks(spark, folder))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores
+    (a dump delivered as one unsplittable file) round-robin over the cores,
+    so parsing and tokenizing use them all. A scan of many files is already
+    parallel and is left as it is."""
+    sc = df.sparkSession.sparkContext
+    if df.rdd.getNumPartitions() < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism)
+    return df
+
+
+def article_line_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return spread_small_scan(tables.article_lines(spark, folder))
+
+
 def bronze_article_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze_articles(tables.article_lines(spark, folder))
+    return bronze_articles(article_line_rows(spark, folder))
 
 
 def silver_article_detail(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,17 @@ tests can check the Spark jobs against an independent engine. It is written
 for DuckDB.
 """
 
-# A click count: spaces trimmed, optional sign and ASCII digits, fitting a
-# signed 32-bit (VALID_N32) or 64-bit (VALID_N64) integer; otherwise NULL.
-VALID_N32 = ("(CASE WHEN regexp_full_match(trim(n, ' '), '[+-]?[0-9]+') "
-             "THEN TRY_CAST(trim(n, ' ') AS INTEGER) END)")
-VALID_N64 = ("(CASE WHEN regexp_full_match(trim(n, ' '), '[+-]?[0-9]+') "
-             "THEN TRY_CAST(trim(n, ' ') AS BIGINT) END)")
+
+def valid_count_sql(col: str = "n", bits: int = 32) -> str:
+    """A click count: spaces trimmed, optional sign and ASCII digits, fitting
+    a signed ``bits``-bit integer; otherwise NULL."""
+    target = "INTEGER" if bits == 32 else "BIGINT"
+    return (f"(CASE WHEN regexp_full_match(trim({col}, ' '), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(trim({col}, ' ') AS {target}) END)")
+
+
+VALID_N32 = valid_count_sql("n", 32)
+VALID_N64 = valid_count_sql("n", 64)
 
 # Silver clickstream rows.
 SILVER_CLICKS_SQL = """
