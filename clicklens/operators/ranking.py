@@ -22,8 +22,10 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], k: int, order: list[Column],
-                    rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of every group by ``order``, ranked 1..k."""
+                    rank_col: str = "rank", ties: bool = False) -> DataFrame:
+    """The first ``k`` rows of every group by ``order``, ranked 1..k; with
+    ``ties`` every row tied with the k-th is kept too."""
     w = Window.partitionBy(*group_cols).orderBy(*order)
-    return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
+    fn = F.rank() if ties else F.row_number()
+    return (df.withColumn(rank_col, fn.over(w).cast("int"))
             .where(F.col(rank_col) <= k))
