@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens import tables
 from clicklens.operators import cleaning, topics, words
-from clicklens.plans.layers import bronze_clicks, silver_article_detail
+from clicklens.plans.layers import article_line_rows, bronze_clicks, silver_article_detail
 from clicklens.plans.output import write_table
+from clicklens.session import scratch_path
+from clicklens.sources.articles import ingest_articles as ingest
 from clicklens.plans.sql_fragments import (BRONZE_ARTICLES_SQL, SILVER_ARTICLE_DETAIL_SQL,
                                            SILVER_ARTICLES_SQL)
 
@@ -94,9 +96,13 @@ def article_revision_summary(spark: SparkSession, folder: str) -> DataFrame:
     return topics.article_revision_summary(silver_article_detail(spark, folder))
 
 
-UPSERT_LATEST_ARTICLES_SQL = f"""
-SELECT id, title, text, rev_id, rev_ts FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY rev_id DESC NULLS LAST, source_file, line_no) AS r
-  FROM ({SILVER_ARTICLE_DETAIL_SQL}) a) x
-WHERE r = 1
-"""
+INGEST_ARTICLES_SQL = BRONZE_ARTICLES_SQL
+
+
+def ingest_articles(spark: SparkSession, folder: str, output: str | None = None,
+                    n_files: int = 2) -> DataFrame:
+    """Raw dump lines parsed into a bronze folder of ``n_files`` files;
+    malformed lines are recorded beside it for the quarantine."""
+    out = output or scratch_path(spark, "bronze_articles")
+    return ingest(spark, article_line_rows(spark, folder), out, malformed_path=out + "_malformed",
+                  n_files=n_files)
