@@ -74,7 +74,7 @@ def ingest_new_clickstream_files(spark: SparkSession, delivery_path: str, bronze
         names = [r[0] for r in rows.select(DELIVERY).distinct().collect()]
     if not names:
         return []
-    (rows.repartition(DELIVERY).write.mode("overwrite")
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(DELIVERY).parquet(bronze_path))
     return sorted(names)

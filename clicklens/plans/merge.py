@@ -84,7 +84,10 @@ class MergedTable:
             w = Window.partitionBy(*self.key).orderBy(*self.winner)
             winners = (merged.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r"))
             target = f"{self.root}/data/{uuid.uuid4().hex}"
-            (winners.repartition(PART).write.mode("error").partitionBy(PART).parquet(target))
+            # Written straight from the key-partitioned winners: every task
+            # writes its share of each partition, so a month holding a third
+            # of the rows is still written by all tasks.
+            winners.write.mode("error").partitionBy(PART).parquet(target)
             written = {n.split("=", 1)[1] for n in files.list_names(self.spark, target) if n.startswith(f"{PART}=")}
             for p in touched:
                 if p in written:

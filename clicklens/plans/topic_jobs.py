@@ -263,3 +263,12 @@ GROUP BY id
 
 def orphan_articles(spark: SparkSession, folder: str) -> DataFrame:
     return transitions.orphan_articles(silver_clicks(spark, folder), silver_article_detail(spark, folder))
+
+
+def similar_articles(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Up to ``k`` most similar other articles per id (latest revisions,
+    supplied word vectors), found through a clustering of the vectors."""
+    from clicklens.operators.similarity import similar_articles as search
+    latest = topics.latest_revisions(silver_article_detail(spark, folder))
+    vectors = supplied_model(spark, folder).document_vectors(latest)
+    return search(vectors, k)

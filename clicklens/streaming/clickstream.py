@@ -68,7 +68,10 @@ def stream_destination_clicks(spark: SparkSession, delivery_path: str, table_roo
 def delivery_deadline(snapshot) -> F.Column:
     """00:00 UTC on the first day of the second month after a snapshot."""
     start = F.to_date(F.concat(F.col(snapshot) if isinstance(snapshot, str) else snapshot, F.lit("-01")))
-    return F.to_timestamp(F.add_months(start, 2))
+    # Spelled with an explicit offset, so the instant does not depend on the
+    # session time zone.
+    text = F.concat(F.date_format(F.add_months(start, 2), "yyyy-MM-dd"), F.lit(" 00:00:00+00:00"))
+    return F.to_timestamp(text, "yyyy-MM-dd HH:mm:ssXXX")
 
 
 def on_time_sink(spark: SparkSession, table_root: str) -> KeyedSink:
