@@ -64,28 +64,28 @@ def embed_token_sums(docs: DataFrame, keys: list[str], vectors: DataFrame, dim:
     exploded = docs.select(*keys, *carry, F.posexplode_outer("tokens").alias("pos", "token"))
     vec = vectors.select(F.col("word").alias("token"), "vector")
     first = F.col("pos").isNull() | (F.col("pos") == 0)
+    # Carried columns are constant per key, so they join the grouping keys:
+    # the buffers stay fixed-width numbers and the aggregation stays a
+    # code-generated hash aggregate (a deterministic plan, so Spark can also
+    # reuse its shuffle when one job needs the result twice).
+    group = [*keys, *carry]
     if broadcast:
         joined = exploded.join(F.broadcast(vec), "token", "left")
         weight = F.lit(1)
         aggs = [F.count("token").alias("n_tokens")]
+        copies = F.sum(F.when(first, F.lit(1)).otherwise(F.lit(0)))
     else:
         # Combine repeated tokens of a document before the shuffle join, so a
         # very frequent word costs one row per document, not one per use.
-        per_token = (exploded.groupBy(*keys, "token")
-                     .agg(F.count(F.lit(1)).alias("uses"),
-                          F.count(F.when(first, 1)).alias("starts"),
-                          *[F.first(c).alias(c) for c in carry]))
+        per_token = (exploded.groupBy(*group, "token")
+                     .agg(F.count(F.lit(1)).alias("uses"), F.count(F.when(first, 1)).alias("starts")))
         joined = per_token.join(vec, "token", "left")
         weight = F.col("uses")
-        first = F.col("starts") > 0
         aggs = [F.sum(F.when(F.col("token").isNotNull(), F.col("uses")).otherwise(0)).alias("n_tokens")]
+        copies = F.sum("starts")
     sums = [F.coalesce(F.sum(weight * F.col("vector")[i].cast("double")), F.lit(0.0)).alias(f"s{i}")
             for i in range(dim)]
-    copies = (F.sum(F.when(first, F.lit(1)).otherwise(F.lit(0))) if broadcast
-              else F.sum(F.when(F.col("starts") > 0, F.col("starts")).otherwise(0)))
-    return (joined.groupBy(*keys)
-            .agg(*aggs, copies.cast("long").alias("copies"),
-                 *[F.first(c).alias(c) for c in carry], *sums))
+    return joined.groupBy(*group).agg(*aggs, copies.cast("long").alias("copies"), *sums)
 
 
 def mean_vector(dim: int) -> Column:

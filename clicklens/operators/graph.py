@@ -11,6 +11,7 @@ Checkpoints go to the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,11 @@ from clicklens.functions.values import parse_count
 from clicklens.session import shared_dir
 
 
+# Rounds between checkpoints; state in between is persisted, so a lost
+# executor recomputes at most this many rounds.
+CHECKPOINT_EVERY = 5
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -32,7 +38,7 @@ def weighted_edges(silver: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.sum(F.col("n").cast("long")).alias("w")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
              max_iter: int = 300) -> DataFrame:
     """PageRank with click weights; ranks sum to 1.
 
@@ -53,17 +59,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         return vertices.select(F.col("id").alias("page_id"), F.lit(0.0).alias("rank"))
     ranks = _checkpoint(vertices.select("id", "has_out", F.lit(1.0 / n).alias("r")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
-    for _ in range(max_iter):
+    held = []
+    for step in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling / n
         incoming = (transitions.join(ranks.select(F.col("id").alias("src"), "r"), "src")
                     .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("inflow")))
         new = (ranks.join(incoming.withColumnRenamed("dst", "id"), "id", "left")
                .select("id", "has_out", "r",
                        (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("nr")))
-        new = _checkpoint(new)
+        new = _checkpoint(new) if step % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
         stats = new.agg(F.max(F.abs(F.col("nr") - F.col("r"))).alias("delta"),
                         F.min("nr").alias("low"),
                         F.sum(F.when(~F.col("has_out"), F.col("nr"))).alias("dangling")).first()
+        held.append(new)
+        if step % CHECKPOINT_EVERY == 0:
+            for old in held[:-1]:
+                old.unpersist()
+            held = held[-1:]
         ranks = new.select("id", "has_out", F.col("nr").alias("r"))
         dangling = stats["dangling"] or 0.0
         if stats["delta"] <= tol * stats["low"]:
