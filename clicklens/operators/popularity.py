@@ -160,7 +160,7 @@ def trending_pages(silver: DataFrame, k: int = 10) -> DataFrame:
             .agg(F.sum("clicks").alias("clicks"), F.sum("prev_clicks").alias("prev_clicks")))
     earliest = months.agg(F.min("snapshot").alias("m"))
     eligible = months.join(earliest, F.col("snapshot") > F.col("m")).select("snapshot")
-    changes = (both.join(F.broadcast(eligible), "snapshot")
+    changes = (both.join(eligible, "snapshot")
                .withColumn("change", F.col("clicks") - F.col("prev_clicks")))
     ranked = top_k_per_group(changes, ["snapshot"], k, [F.col("change").desc(), F.col("curr_id").asc()])
     return ranked.select("snapshot", "rank", "curr_id", "clicks", "prev_clicks", "change")
@@ -182,5 +182,5 @@ def edge_churn(silver: DataFrame) -> DataFrame:
     months = edges.select("snapshot").distinct()
     earliest = months.agg(F.min("snapshot").alias("m"))
     eligible = months.join(earliest, F.col("snapshot") > F.col("m")).select("snapshot")
-    return per_month.join(F.broadcast(eligible), "snapshot").select(
+    return per_month.join(eligible, "snapshot").select(
         "snapshot", "edges", "new_edges", "kept_edges", "gone_edges")

@@ -82,7 +82,9 @@ class MergedTable:
                             .withColumn(PART, self.part.cast("string")))
                 merged = merged.unionByName(existing)
             w = Window.partitionBy(*self.key).orderBy(*self.winner)
-            winners = (merged.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r"))
+            # "<= 1" lets Spark keep one row per key in every map task before
+            # the shuffle, so a key repeated by many copies stays cheap.
+            winners = (merged.withColumn("_r", F.row_number().over(w)).where("_r <= 1").drop("_r"))
             target = f"{self.root}/data/{uuid.uuid4().hex}"
             # Written straight from the key-partitioned winners: every task
             # writes its share of each partition, so a month holding a third

@@ -115,3 +115,13 @@ def test_clicks_with_topics_row_level(model, silver, articles):
     assert len(by_key) == 5
     total = rows.where(F.col("n").isNotNull()).agg(F.sum("n")).first()[0]
     assert total == 27
+
+
+def test_long_tail_ranges_match_single_range(spark, data_root):
+    import os
+    from clicklens.plans.layers import silver_clicks
+    s = silver_clicks(spark, os.path.join(data_root, "sf0.01"))
+    one = sorted(map(tuple, long_tail.long_tail_compact(s).collect()))
+    many = sorted(map(tuple, long_tail.long_tail_compact(s, values_per_block=7).collect()))
+    assert one == many
+    assert one[-1][2] == 0
