@@ -184,3 +184,11 @@ def edge_churn(silver: DataFrame) -> DataFrame:
     eligible = months.join(earliest, F.col("snapshot") > F.col("m")).select("snapshot")
     return per_month.join(eligible, "snapshot").select(
         "snapshot", "edges", "new_edges", "kept_edges", "gone_edges")
+
+
+def monthly_top_destinations(silver: DataFrame, k: int = 10) -> DataFrame:
+    """Per month, the ``k`` destination ids receiving the most valid clicks,
+    ties by id."""
+    sums = silver.groupBy("snapshot", "curr_id").agg(F.sum(clicks_or_zero("n")).alias("clicks"))
+    ranked = top_k_per_group(sums, ["snapshot"], k, [F.col("clicks").desc(), F.col("curr_id").asc()])
+    return ranked.select("snapshot", "rank", "curr_id", "clicks")

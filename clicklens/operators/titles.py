@@ -36,3 +36,11 @@ def canonical_titles(silver: DataFrame) -> DataFrame:
     best = top_k_per_group(counts, ["page_id"], 1,
                            [F.col("snapshot").desc(), F.col("uses").desc(), F.col("title").asc()])
     return best.select("page_id", "title", "snapshot")
+
+
+def page_title_history(silver: DataFrame) -> DataFrame:
+    """Per id and title: the first and last month the title was used and
+    its rows, so renames can be dated."""
+    return (page_titles(silver).groupBy("page_id", "title")
+            .agg(F.min("snapshot").alias("first_snapshot"), F.max("snapshot").alias("last_snapshot"),
+                 F.count(F.lit(1)).alias("rows")))

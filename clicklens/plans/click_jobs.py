@@ -276,3 +276,31 @@ WHERE r = 1
 
 def canonical_titles(spark: SparkSession, folder: str) -> DataFrame:
     return titles.canonical_titles(silver_clicks(spark, folder))
+
+
+MONTHLY_TOP_DESTINATIONS_SQL = f"""
+SELECT snapshot, rank, curr_id, clicks FROM (
+  SELECT snapshot, curr_id, clicks,
+         CAST(row_number() OVER (PARTITION BY snapshot ORDER BY clicks DESC, curr_id) AS INTEGER) AS rank
+  FROM (SELECT snapshot, curr_id, CAST(sum(coalesce({VALID_N32}, 0)) AS BIGINT) AS clicks
+        FROM ({SILVER_CLICKS_SQL}) s GROUP BY 1, 2) g) r
+WHERE rank <= 10
+"""
+
+
+def monthly_top_destinations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per month, the ten destinations with the most clicks."""
+    return popularity.monthly_top_destinations(silver_clicks(spark, folder), k)
+
+
+PAGE_TITLE_HISTORY_SQL = f"""
+SELECT page_id, title, min(snapshot) AS first_snapshot, max(snapshot) AS last_snapshot, count(*) AS rows
+FROM (SELECT prev_id AS page_id, prev_title AS title, snapshot FROM ({SILVER_CLICKS_SQL}) a
+      UNION ALL SELECT curr_id, curr_title, snapshot FROM ({SILVER_CLICKS_SQL}) b) u
+GROUP BY page_id, title
+"""
+
+
+def page_title_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page id and title, the months it was in use."""
+    return titles.page_title_history(silver_clicks(spark, folder))
