@@ -25,7 +25,7 @@ from clicklens.functions.text import tokenize
 # Largest vocabulary (words x dimensions x 8 bytes) shipped to every task as a
 # broadcast side; beyond it the lookup is a shuffle join.
 BROADCAST_VECTOR_BYTES = 256 * 1024 * 1024
-# Most labels scored as literals; a label set is a short reference list.
+# Most labels scored as literals; a label set is a short list.
 MAX_LABELS = 10_000
 
 
@@ -106,7 +106,7 @@ def label_vectors(labels: DataFrame, vectors: DataFrame, dim: int | None = None)
 def collect_labels(label_vecs: DataFrame) -> list[tuple[int, str, list[float]]]:
     """Bring the label vectors to the driver, ordered by position.
 
-    A label set is a short reference list; its size is checked before the
+    A label set is a short list; its size is checked before the
     collect so an oversized table fails fast instead of flooding the driver.
     """
     if label_vecs.limit(MAX_LABELS + 1).count() > MAX_LABELS:

@@ -16,7 +16,7 @@ def word_count(texts: DataFrame, column: str = "text") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-# The fixed sentence of the pipeline's health check.
+# The fixed sentence of the batch's health check.
 HEALTH_CHECK_SENTENCE = "Hello Spark Hello Python Hello Airflow Hello Docker and Hello Yusuf"
 
 

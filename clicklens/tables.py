@@ -1,4 +1,4 @@
-"""Reading the raw and reference tables of a data folder."""
+"""Reading the raw and lookup tables of a data folder."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ def silver(spark, data_root):
     return silver_clicks(spark, os.path.join(data_root, "sf0.001"))
 
 
-def _pagerank_reference(edges, d=0.85, iters=2000):
+def _pagerank_brute_force(edges, d=0.85, iters=2000):
     w = defaultdict(float)
     nodes = set()
     for a, b, x in edges:
@@ -38,7 +38,7 @@ def _pagerank_reference(edges, d=0.85, iters=2000):
 
 def test_pagerank_matches_power_iteration(silver):
     edges = [(r.src, r.dst, r.w) for r in graph.weighted_edges(silver).collect()]
-    expected = _pagerank_reference(edges)
+    expected = _pagerank_brute_force(edges)
     got = {r.page_id: r.rank for r in graph.pagerank(graph.weighted_edges(silver)).collect()}
     assert set(got) == set(expected)
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-9)
@@ -46,7 +46,7 @@ def test_pagerank_matches_power_iteration(silver):
         assert got[v] == pytest.approx(x, rel=1e-6)
 
 
-def _components_reference(pairs):
+def _components_brute_force(pairs):
     parent = {}
 
     def find(x):
@@ -70,7 +70,7 @@ def test_components_on_data(silver):
     pairs = [(r.prev_id, r.curr_id) for r in silver.select("prev_id", "curr_id").collect()]
     links = silver.selectExpr("prev_id AS a", "curr_id AS b")
     got = {r.page_id: r.component for r in graph.connected_components(links).collect()}
-    assert got == _components_reference(pairs)
+    assert got == _components_brute_force(pairs)
 
 
 def test_components_long_chain(spark):
@@ -79,7 +79,7 @@ def test_components_long_chain(spark):
     pairs = [(ids[i + 1], ids[i]) for i in range(39)] + [("x", "y"), ("z", "z")]
     links = spark.createDataFrame(pairs, "a string, b string")
     got = {r.page_id: r.component for r in graph.connected_components(links).collect()}
-    assert got == _components_reference(pairs)
+    assert got == _components_brute_force(pairs)
 
 
 def _bfs(pairs, start):

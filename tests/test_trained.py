@@ -49,11 +49,11 @@ def test_trained_topic_stats_laws(spark, folder):
 def test_trained_transitions_keep_in_degree_totals(spark, folder):
     got = trained_jobs.trained_topic_transitions(spark, folder).collect()
     silver, arts = silver_clicks(spark, folder), silver_article_detail(spark, folder)
-    reference = transitions.topic_transitions_in_degree(
+    supplied = transitions.topic_transitions_in_degree(
         silver, supplied_model(spark, folder).classify(arts)).collect()
-    assert sum(r.clicks for r in got) == sum(r.clicks for r in reference)
+    assert sum(r.clicks for r in got) == sum(r.clicks for r in supplied)
     assert (sum(r.clicks for r in got if r.previous_topic is None)
-            == sum(r.clicks for r in reference if r.previous_topic is None))
+            == sum(r.clicks for r in supplied if r.previous_topic is None))
     labels = {r.topic for r in tables.topic_labels(spark, folder).collect()}
     assert all(r.current_topic in labels for r in got)
 
