@@ -17,7 +17,7 @@ def word_count(texts: DataFrame, column: str = "text") -> DataFrame:
 
 
 # The fixed sentence of the batch's health check.
-HEALTH_CHECK_SENTENCE = "Hello Spark Hello Python Hello Airflow Hello Docker and Hello Yusuf"
+HEALTH_CHECK_SENTENCE = "Hello Spark Hello clicks Hello articles Hello topics and Hello reports"
 
 
 def health_check(spark) -> DataFrame:
