@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens import tables
 from clicklens.operators import cleaning, long_tail as tail, popularity, titles
 from clicklens.plans.layers import bronze_clicks, silver_clicks
 from clicklens.plans.output import write_table

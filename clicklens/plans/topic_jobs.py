@@ -5,18 +5,15 @@ vectors, scores, topics, per-topic reports and topic transitions. Each takes
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicklens import tables
 from clicklens.operators import topics, transitions
-from clicklens.operators.embedding import expand_copies
 from clicklens.plans.layers import silver_article_detail, silver_clicks
 from clicklens.plans.output import write_table
 from clicklens.plans.sql_fragments import (SILVER_ARTICLE_DETAIL_SQL, SILVER_CLICKS_SQL, VALID_N32,
                                            valid_count_sql)
-from clicklens.plans.topic_sql import (SUPPLIED_DIM, article_topics_sql, articles_with_rid_sql,
-                                       embedded_sql, length_stats_sql, lower_sql, scores_sql,
-                                       tokens_sql, vector_list)
+from clicklens.plans.topic_sql import (article_topics_sql, articles_with_rid_sql, embedded_sql,
+                                       length_stats_sql, scores_sql, tokens_sql, vector_list)
 
 
 S_N32 = valid_count_sql("s.n", 32)
