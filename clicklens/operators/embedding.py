@@ -151,5 +151,7 @@ def classify_sums(sums: DataFrame, labels: list[tuple[int, str, list[float]]], d
 
 
 def expand_copies(df: DataFrame) -> DataFrame:
-    """One row per copy, undoing the per-key grouping."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).drop("_copy")
+    """One row per copy, undoing the per-key grouping (the ``copies`` column
+    is kept)."""
+    from clicklens.operators.expand import repeat_rows
+    return repeat_rows(df.withColumn("_copies", F.col("copies")), "_copies")

@@ -125,3 +125,10 @@ def test_long_tail_ranges_match_single_range(spark, data_root):
     many = sorted(map(tuple, long_tail.long_tail_compact(s, values_per_block=7).collect()))
     assert one == many
     assert one[-1][2] == 0
+
+
+def test_repeat_rows_large_counts(spark):
+    from clicklens.operators.expand import repeat_rows
+    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 25), ("d", 10)], "k string, c long")
+    got = repeat_rows(df, "c", block=10).groupBy("k").count().collect()
+    assert {r.k: r["count"] for r in got} == {"a": 3, "c": 25, "d": 10}
