@@ -15,9 +15,9 @@ def _norm(v, digits: int):
             return "NaN"
         return round(v, digits)
     if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(timezone.utc).replace(tzinfo=None)
-        return v
+        # Spark hands back naive datetimes in the process's local time; other
+        # engines may return aware ones. Both are compared as UTC instants.
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
