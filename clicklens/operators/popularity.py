@@ -192,3 +192,25 @@ def monthly_top_destinations(silver: DataFrame, k: int = 10) -> DataFrame:
     sums = silver.groupBy("snapshot", "curr_id").agg(F.sum(clicks_or_zero("n")).alias("clicks"))
     ranked = top_k_per_group(sums, ["snapshot"], k, [F.col("clicks").desc(), F.col("curr_id").asc()])
     return ranked.select("snapshot", "rank", "curr_id", "clicks")
+
+
+def reciprocal_click_share(silver: DataFrame) -> DataFrame:
+    """Per month: total valid clicks, clicks on edges whose reverse edge also
+    has positive clicks that month, and their share.
+
+    Edges are summed per ``(month, a, b)`` first; the reverse lookup is an
+    equi-join of that table with itself on swapped ids, one row to one row.
+    """
+    n = parse_count("n")
+    w = (silver.select("snapshot", F.col("prev_id").alias("a"), F.col("curr_id").alias("b"), n.alias("n"))
+         .where(F.col("n").isNotNull())
+         .groupBy("snapshot", "a", "b").agg(F.sum(F.col("n").cast("long")).alias("w")))
+    reverse = w.where(F.col("w") > 0).select("snapshot", F.col("b").alias("a"), F.col("a").alias("b"),
+                                             F.lit(True).alias("has_reverse"))
+    flagged = w.join(reverse, ["snapshot", "a", "b"], "left")
+    per_month = (flagged.groupBy("snapshot")
+                 .agg(F.sum("w").alias("clicks"),
+                      F.coalesce(F.sum(F.when(F.col("has_reverse"), F.col("w"))), F.lit(0).cast("long"))
+                      .alias("reciprocal_clicks")))
+    return per_month.withColumn(
+        "share", F.when(F.col("clicks") != 0, F.col("reciprocal_clicks") / F.col("clicks")))

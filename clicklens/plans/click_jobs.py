@@ -303,3 +303,23 @@ GROUP BY page_id, title
 def page_title_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per page id and title, the months it was in use."""
     return titles.page_title_history(silver_clicks(spark, folder))
+
+
+RECIPROCAL_CLICK_SHARE_SQL = f"""
+WITH w AS (SELECT snapshot, prev_id AS a, curr_id AS b, CAST(sum({VALID_N32}) AS BIGINT) AS w
+           FROM ({SILVER_CLICKS_SQL}) s WHERE {VALID_N32} IS NOT NULL GROUP BY 1, 2, 3)
+SELECT snapshot, CAST(sum(w) AS BIGINT) AS clicks,
+       CAST(coalesce(sum(w) FILTER (WHERE EXISTS (SELECT 1 FROM w r WHERE r.snapshot = x.snapshot
+                                                  AND r.a = x.b AND r.b = x.a AND r.w > 0)), 0) AS BIGINT)
+         AS reciprocal_clicks,
+       CASE WHEN sum(w) <> 0 THEN
+         coalesce(sum(w) FILTER (WHERE EXISTS (SELECT 1 FROM w r WHERE r.snapshot = x.snapshot
+                                               AND r.a = x.b AND r.b = x.a AND r.w > 0)), 0) / sum(w) END AS share
+FROM w x GROUP BY snapshot
+"""
+
+
+def reciprocal_click_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the share of clicks on edges whose reverse edge also has
+    clicks."""
+    return popularity.reciprocal_click_share(silver_clicks(spark, folder))
