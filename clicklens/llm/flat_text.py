@@ -7,10 +7,14 @@ these helpers work on that form. A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 6 << 20
 #: Spare zero bytes after the text, so that eight bytes can be read anywhere.
@@ -55,7 +59,7 @@ def flat_bytes(column: pa.Array, copy: bool = True) -> tuple[np.ndarray, np.ndar
     """``(bytes, offsets)`` of a string column: text ``i`` is
     ``bytes[offsets[i]:offsets[i + 1]]``; ``PAD`` zero bytes follow the last."""
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"" if pa.types.is_binary(column.type) else "")
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
     _, places, data = column.buffers()
     if places is None or not len(column):
@@ -110,3 +114,64 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def map_texts(docs: DataFrame, text: str, new: str, compute: Callable[[pa.Array], list],
+              keep_text: bool = True) -> DataFrame:
+    """``docs`` with new columns computed from whole texts, a block at a time.
+
+    ``new`` is the DDL of the added columns and ``compute`` returns one array
+    for each. Columns of ``docs`` that have a new column's name are replaced.
+    """
+    added = StructType.fromDDL(new)
+    kept = [f for f in docs.schema.fields if f.name not in added.names]
+    out = [f for f in kept if keep_text or f.name != text]
+    arrow = [to_arrow_type(f.dataType) for f in added.fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, text):
+            columns = [pa.array(c, kind) for c, kind in zip(compute(block.column(text)), arrow, strict=True)]
+            yield pa.RecordBatch.from_arrays([*(block.column(f.name) for f in out), *columns],
+                                             [*(f.name for f in out), *added.names])
+
+    return docs.select(*[F.col(f"`{f.name}`") for f in kept]).mapInArrow(run, StructType([*out, *added.fields]))
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1) -> Iterator[pa.Table]:
+    """Tables of whole groups from a partition sorted by ``key``: at least
+    ``rows`` rows each where there are as many, and never part of a group."""
+    held: list[pa.RecordBatch] = []
+    count = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        count += batch.num_rows
+        keys = batch.column(key)
+        if count < rows or keys[0] == keys[-1]:
+            continue
+        table = pa.Table.from_batches(held)
+        tail = table.column(key).to_numpy()
+        end = int(np.flatnonzero(tail != tail[-1])[-1]) + 1
+        yield table.slice(0, end)
+        held, count = table.slice(end).combine_chunks().to_batches(), len(table) - end
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def spread(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Connected groups of ``n`` items as the first member of each item's
+    group. ``near(i, rest)`` tells which of ``rest`` link with ``i``. Items
+    that a group has reached are not compared again."""
+    root = np.arange(n)
+    rest = np.arange(n)
+    while len(rest) > 1:
+        first, rest = rest[0], rest[1:]
+        front = [first]
+        while front and len(rest):
+            linked = near(front.pop(), rest)
+            found = rest[linked]
+            root[found] = first
+            front.extend(found.tolist())
+            rest = rest[~linked]
+    return root

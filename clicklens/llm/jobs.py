@@ -3,10 +3,13 @@ returns a row per document, vector or conversation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.llm.language_id import LanguageModel, identify, train
 from clicklens.llm.packing import pack_documents
+from clicklens.llm.repeated_passages import remove_repeated_passages
+from clicklens.llm.shingle_join import near_duplicate_groups
 from clicklens.llm.token_counts import count_tokens
 from clicklens.llm.token_ids import read_definition
 from clicklens.session import scratch_path
@@ -20,10 +23,10 @@ def document_token_counts(spark: SparkSession, folder: str, cache_path: str | No
     """Tokens of every document and whether it exceeds a context of 512. Name
     a ``cache_path`` to keep the counts for later runs."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("n_bytes", F.octet_length(F.coalesce("text", F.lit(""))).cast("long"))
     counted = count_tokens(docs, read_definition(tokenizer_dir, TOKENIZER),
                            cache_path or scratch_path(spark, "token-counts"))
-    return counted.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
-                          "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -34,3 +37,34 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of the folder packed into sequences."""
     return pack(read_table(spark, folder, "documents"))
+
+
+def fold(parts: int) -> Column:
+    """A fixed share of the documents by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def learn_languages(docs: DataFrame) -> LanguageModel:
+    """The language model of a corpus; a fifth of it is held out."""
+    return train(docs.where(fold(5) != 0))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = read_table(spark, folder, "documents")
+    return (identify(docs.select("doc_id", "text"), learn_languages(docs))
+            .select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "rejected"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word
+    shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 200-byte passages that occur
+    more than once."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
