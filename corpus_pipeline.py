@@ -1,28 +1,63 @@
-"""Prepares a corpus for training, stage by stage, each stage written before
-the next begins."""
+"""Prepares a corpus for training in four stages.
+
+Each stage takes the documents that the one before kept, and each result is
+written before the next stage reads it, so a stopped run loses one stage.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklens.llm import jobs
+from clicklens.llm.language_id import identify
+from clicklens.llm.repeated_passages import remove_repeated_passages
+from clicklens.llm.shingle_join import near_duplicate_groups
 from clicklens.session import scratch_path
 from clicklens.tables import read_table
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose language the model recognises; texts without a letter
+    and texts that resemble no language go."""
+    judged = identify(docs, jobs.learn_languages(docs))
+    return judged.where(~F.col("rejected")).select(*docs.columns)
+
+
+def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, the first, of each group of near duplicates."""
+    groups = near_duplicate_groups(docs)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+
+
+def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Texts without the passages that other documents hold too. Characters
+    that a cut splits go as a whole; documents of which nothing is left go."""
+    kept = remove_repeated_passages(docs)
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    return (kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+            .where(F.col("n_chars") > 0).select(*docs.columns))
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of at most 2,048 tokens."""
     return jobs.pack(docs)
 
 
-STAGES = [("pack", pack)]
+STAGES = [
+    ("language", known_language),
+    ("near duplicates", one_per_group),
+    ("repeated passages", without_repeats),
+    ("packing", packed),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the folder's documents; the packed sequences."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, f"corpus-{name}")
+        path = scratch_path(spark, f"corpus-{name.replace(' ', '-')}")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
