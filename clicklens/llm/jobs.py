@@ -3,15 +3,21 @@ returns a row per document, vector or conversation."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.llm.context_tree import score_texts
 from clicklens.llm.language_id import LanguageModel, identify, train
+from clicklens.llm.near_vectors import near_duplicate_vectors
 from clicklens.llm.packing import pack_documents
+from clicklens.llm.piece_codec import encode_and_decode
 from clicklens.llm.repeated_passages import remove_repeated_passages
 from clicklens.llm.shingle_join import near_duplicate_groups
 from clicklens.llm.token_counts import count_tokens
 from clicklens.llm.token_ids import read_definition
+from clicklens.llm.top_search import top_scores
 from clicklens.session import scratch_path
 from clicklens.tables import read_table
 
@@ -68,3 +74,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return top_scores(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as vocabulary pieces, and whether they decode to it."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as f:
+        coded = encode_and_decode(read_table(spark, folder, "documents").select("doc_id", "text"), f.read())
+    same = F.col("decoded") == F.replace(F.coalesce("text", F.lit("")), F.lit("▁"), F.lit(" "))
+    return coded.select("doc_id", "n_pieces", "ids_crc32", F.sha2("decoded", 256).alias("decoded_sha256"),
+                        same.alias("round_trip"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return (score_texts(docs, docs.where(fold(7) != 2))
+            .withColumn("held_out", fold(7) == 2))

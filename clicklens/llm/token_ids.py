@@ -38,7 +38,7 @@ def read_definition(tokenizer_dir: str | None, name: str) -> str:
 class TokenIds:
     """Encodes text columns; one instance serves all tasks of a worker."""
 
-    _shared: dict[int, TokenIds] = {}
+    _shared: dict[tuple, TokenIds] = {}
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,8 +54,8 @@ class TokenIds:
         self._forget()
 
     @classmethod
-    def shared(cls, definition: str) -> TokenIds:
-        key = hash(definition)
+    def shared(cls, definition: str | bytes) -> TokenIds:
+        key = cls, hash(definition)
         if key not in cls._shared:
             cls._shared[key] = cls(definition)
         return cls._shared[key]
@@ -69,13 +69,17 @@ class TokenIds:
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes
 
+    def _cuts(self, data: np.ndarray, n: int) -> np.ndarray:
+        """Places inside the texts where no token crosses."""
+        return (data[:n] == 0x20) & VISIBLE[data[1:n + 1]]
+
     def _pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each piece of the column its place in memory, and the pieces'
         offsets by text."""
         data, offsets = flat_bytes(column)
         n = int(offsets[-1])
         cut = np.zeros(n + 1, bool)
-        cut[:n] = (data[:n] == 0x20) & VISIBLE[data[1:n + 1]]
+        cut[:n] = self._cuts(data, n)
         cut[offsets] = True
         cut[n] = False
         starts = np.flatnonzero(cut)
