@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clicklens.llm.flat_text import LOWER, flat_bytes, map_texts, mix, span_hashes, text_blocks, word_spans
 from clicklens.llm.links import stored
 
-ORDER = 4
+ORDER = 5
 #: The model has at most this many nodes, whatever the corpus; where two nodes
 #: meet in one slot the more frequent one stays.
 SLOT_BITS = 22
