@@ -26,8 +26,9 @@ from clicklens.llm.flat_text import (LOWER, flat_bytes, map_texts, mix, ragged,
                                      word_spans)
 from clicklens.llm.links import components, stored
 
-#: 64-bit words of a signature.
-SIGNATURE = 16
+#: Least bits of a signature; larger sets get as many bits as shingles, so
+#: that unrelated sets of any size differ in more bits than similar ones may.
+SIGNATURE_BITS = 512
 #: Sets in a block of one tile, and shingles in a block of one candidate group.
 TILE_ROWS, GROUP_SHINGLES = 4096, 2_000_000
 
@@ -60,9 +61,18 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 def _signature(shingles: np.ndarray) -> bytes:
     """Bit ``i`` is the parity of the shingles that hash to ``i``; so the bits
     in which two signatures differ are at most the shingles that do."""
-    bits = np.bincount(((shingles * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(54)).astype(np.int64),
-                       minlength=64 * SIGNATURE) & 1
-    return np.packbits(bits.astype(np.uint8)).tobytes()
+    width = max(SIGNATURE_BITS, 1 << (len(shingles) - 1).bit_length())
+    place = (shingles >> np.uint64(20)) & np.uint64(width - 1)
+    return np.packbits((np.bincount(place.astype(np.int64), minlength=width) & 1).astype(np.uint8)).tobytes()
+
+
+def _same_width(signatures: list[bytes]) -> np.ndarray:
+    """Signatures as rows of equal width. Halves of a longer one are combined,
+    which gives the signature that fewer bits would have given."""
+    width = min(map(len, signatures))
+    if max(map(len, signatures)) == width:
+        return np.frombuffer(b"".join(signatures), np.uint64).reshape(len(signatures), -1)
+    return np.array([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8)) for s in signatures])
 
 
 def _least_shared(size: int, percent: int) -> int:
@@ -82,7 +92,7 @@ def _describe(words: int, percent: int):
     return run
 
 
-def _pairs_of_blocks(block: Column, blocks: Column) -> Column:
+def pairs_of_blocks(block: Column, blocks: Column) -> Column:
     """The pairs ``low * blocks + high`` of blocks that hold ``block``, so
     that any two blocks meet in one of them."""
     return F.transform(F.sequence(F.lit(0), blocks - 1),
@@ -94,13 +104,13 @@ def _tile_links(percent: int):
         for table in sorted_groups(batches, "tile", 20_000):
             tile, ids = table.column("tile").to_numpy(), table.column("id").to_numpy()
             size = table.column("n_shingles").to_numpy()
-            bits = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(-1, SIGNATURE)
+            signatures = table.column("signature").to_pylist()
             edges = np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1], [True]]))
             root = np.arange(len(ids))
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
                 if b - a < 2:
                     continue
-                own, n = bits[a:b], size[a:b]
+                own, n = _same_width(signatures[a:b]), size[a:b]
 
                 def near(i: int, rest: np.ndarray, own=own, n=n) -> np.ndarray:
                     both = n[i] + n[rest]
@@ -168,7 +178,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     blocks = F.ceil(F.col("n") / TILE_ROWS).cast("int")
     placed = (lowest.join(shared, "shingle")
               .select("id", "shingle", blocks.alias("blocks"), F.explode(F.array(band, band + 1)).alias("band"))
-              .withColumn("part", F.explode(_pairs_of_blocks(F.pmod(F.hash("id"), "blocks"), F.col("blocks"))))
+              .withColumn("part", F.explode(pairs_of_blocks(F.pmod(F.hash("id"), "blocks"), F.col("blocks"))))
               .select("id", F.xxhash64("shingle", "band", "part").alias("tile")))
     tiles = placed.join(firsts.select("id", "n_shingles", "signature"), "id")
     maybe = (tiles.repartition("tile").sortWithinPartitions("tile")
@@ -186,7 +196,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     volume = (candidates.join(firsts.select("id", "n_shingles"), "id").groupBy("component")
               .agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks")))
     meeting = (whole.join(volume, "component")
-               .withColumn("part", F.explode(_pairs_of_blocks(F.pmod(F.hash("id"), "blocks"), F.col("blocks"))))
+               .withColumn("part", F.explode(pairs_of_blocks(F.pmod(F.hash("id"), "blocks"), F.col("blocks"))))
                .select("id", "shingles", F.xxhash64("component", "part").alias("tile")))
     links = (meeting.repartition("tile").sortWithinPartitions("tile")
              .mapInArrow(_exact_links(percent), "a long, b long").distinct())
