@@ -152,12 +152,12 @@ def learn_tree(docs: DataFrame, text: str = "text") -> TreeModel:
     last, mixed = _node_rows(1, key, zeros, ones, deeper)
     first, _ = _node_rows(0, *_summed(key & 255, zeros, ones, mixed))
     table = (nodes.where("top < 0").groupBy("slot").agg(F.max_by(F.struct("check", "one", "weight"), "seen").alias("node"))
-             .select("slot", "node.*").toPandas())
+             .select("slot", "node.*").toArrow())
     size = 1 << SLOT_BITS
     model = TreeModel(np.full(size, -1, np.int32), np.zeros(size, np.float32), np.zeros(size, np.float32))
     for part in (table, last, first):
         for name, column in zip(("check", "one", "weight"), model, strict=True):
-            column[part["slot"].to_numpy()] = part[name].to_numpy()
+            column[np.asarray(part["slot"])] = np.asarray(part[name])
     return model
 
 
@@ -199,8 +199,8 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, key: str = "doc_id", tex
         if held <= FREQUENT_WORDS:
             break
         floor, held = n + 1, held - of
-    common = counts.where(F.col("n") >= floor).orderBy("word").toPandas()
-    frequent = sc.broadcast((common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+    common = counts.where(F.col("n") >= floor).toArrow().sort_by("word")
+    frequent = sc.broadcast((common["word"].to_numpy(), common["n"].to_numpy()))
 
     def score(texts: pa.Array) -> list:
         grams, at = byte_grams(texts)
