@@ -117,6 +117,28 @@ class TreeModel(NamedTuple):
         return total
 
 
+class GramScores:
+    """Scores of the grams that a worker has met, so that a common one is
+    worked out once and not in every block of text."""
+
+    KEEP = 3_000_000
+
+    def __init__(self, model: TreeModel):
+        self.model, self.grams, self.scores = model, np.zeros(0, np.uint64), np.zeros(0)
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        distinct, back = np.unique(grams, return_inverse=True)
+        if len(self.grams) > self.KEEP:
+            self.__init__(self.model)
+        spot = np.searchsorted(self.grams, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = spot < len(self.grams)
+        new[inside] = self.grams[spot[inside]] != distinct[inside]
+        self.scores = np.insert(self.scores, spot[new], self.model.log10(distinct[new]))
+        self.grams = np.insert(self.grams, spot[new], distinct[new])
+        return self.scores[np.searchsorted(self.grams, distinct)][back]
+
+
 def learn_tree(docs: DataFrame, text: str = "text") -> TreeModel:
     """The model of all texts; null texts count as empty."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,10 +224,13 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, key: str = "doc_id", tex
     common = counts.where(F.col("n") >= floor).toArrow().sort_by("word")
     frequent = sc.broadcast((common["word"].to_numpy(), common["n"].to_numpy()))
 
+    met: list[GramScores] = []  # filled by each task
+
     def score(texts: pa.Array) -> list:
+        if not met:
+            met.append(GramScores(tree.value))
         grams, at = byte_grams(texts)
-        distinct, back = np.unique(grams, return_inverse=True)
-        scores = np.add.reduceat(tree.value.log10(distinct)[back], at[:-1]) if len(texts) else []
+        scores = np.add.reduceat(met[0].of(grams), at[:-1]) if len(texts) else []
         word, of = _known_words(texts)
         names, n = frequent.value
         place = np.minimum(np.searchsorted(names, word), max(len(names) - 1, 0))
