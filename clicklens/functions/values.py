@@ -47,7 +47,7 @@ def parse_count(c, bits: int = 32) -> Column:
     """
     t = trim_spaces(c)
     target = "int" if bits == 32 else "long"
-    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast(target))
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast(target))
 
 
 def clicks_or_zero(c, bits: int = 32) -> Column:

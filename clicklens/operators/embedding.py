@@ -118,7 +118,8 @@ def collect_labels(label_vecs: DataFrame) -> list[tuple[int, str, list[float]]]:
 def with_scores(sums: DataFrame, labels: list[tuple[int, str, list[float]]], dim: int,
                 name: str = "_scores") -> DataFrame:
     """Add the array of cosine scores against every label, in label order;
-    a score is 0 when either vector's norm is 0.
+    a score is 0 when either vector's norm is 0, and rounding never takes one
+    beyond -1 or 1.
 
     Scoring runs once per document (not per token), so it is written as one
     higher-order expression over a literal label matrix: compact to plan and
@@ -132,7 +133,7 @@ def with_scores(sums: DataFrame, labels: list[tuple[int, str, list[float]]], dim
     return (sums.withColumn("_doc", doc)
             .withColumn("_dn", F.sqrt(F.aggregate("_doc", F.lit(0.0), lambda acc, x: acc + x * x)))
             .withColumn(name, F.when(F.col("_dn") > 0,
-                                     F.transform(unit, lambda u: dot(u) / F.col("_dn")))
+                                     F.transform(unit, lambda u: F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot(u) / F.col("_dn")))))
                         .otherwise(F.array_repeat(F.lit(0.0), len(labels))))
             .drop("_doc", "_dn"))
 

@@ -37,8 +37,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     """PageRank with click weights; ranks sum to 1.
 
     ``r(v) = (1-d)/N + d * (sum_a r(a) w(a,v) / out(a) + D/N)`` where ``D``
-    is the rank held by vertices without out-edges. Iterates until the
-    largest change of any rank is below ``tol`` times the smallest rank.
+    is the rank held by vertices without out-edges. Iterates until no rank
+    changes by more than ``tol`` of itself; raises if ``max_iter`` rounds do
+    not get there.
     """
     edges = edges.select("src", "dst", F.col("w").cast("double").alias("w"))
     vertices = (edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
@@ -61,13 +62,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
                .select("id", "has_out", "r",
                        (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("nr")))
         new = _checkpoint(new)
-        stats = new.agg(F.max(F.abs(F.col("nr") - F.col("r"))).alias("delta"),
-                        F.min("nr").alias("low"),
+        stats = new.agg(F.max(F.abs(F.col("nr") - F.col("r")) / F.col("nr")).alias("change"),
                         F.sum(F.when(~F.col("has_out"), F.col("nr"))).alias("dangling")).first()
         ranks = new.select("id", "has_out", F.col("nr").alias("r"))
         dangling = stats["dangling"] or 0.0
-        if stats["delta"] <= tol * stats["low"]:
+        if stats["change"] <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds")
     return ranks.select(F.col("id").alias("page_id"), F.col("r").alias("rank"))
 
 
@@ -100,6 +102,8 @@ def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
         labels = jumped.select("id", F.col("nl").alias("label"))
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iter} rounds")
     return labels.select(F.col("id").alias("page_id"), F.col("label").alias("component"))
 
 
@@ -111,7 +115,9 @@ def hops_from(links: DataFrame, start: str, max_iter: int = 100_000) -> DataFram
     frontier = _checkpoint(known.select("id", F.lit(0).alias("hops")))
     visited = frontier
     depth = 0
-    while frontier.limit(1).count() > 0 and depth < max_iter:
+    while frontier.limit(1).count() > 0:
+        if depth == max_iter:
+            raise RuntimeError(f"more pages lie beyond {max_iter} hops")
         depth += 1
         reached = (frontier.select(F.col("id").alias("src")).join(edges, "src")
                    .select(F.col("dst").alias("id")).distinct()

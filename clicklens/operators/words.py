@@ -16,8 +16,9 @@ def word_count(texts: DataFrame, column: str = "text") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-# The fixed sentence of the batch's health check.
-HEALTH_CHECK_SENTENCE = "Hello Spark Hello clicks Hello articles Hello topics and Hello reports"
+# The fixed sentence of the batch's health check. It has a repeated word, one in two
+# spellings that differ in case, and a doubled space.
+HEALTH_CHECK_SENTENCE = "north wind  turns North at the north gate"
 
 
 def health_check(spark) -> DataFrame:

@@ -4,6 +4,7 @@ and incremental loads that survive stops."""
 from __future__ import annotations
 
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,16 @@ DELIVERY = "delivery"
 
 def append_by_snapshot(spark: SparkSession, rows: DataFrame, output: str, mode: str = "append") -> DataFrame:
     """Write ``rows`` to ``output`` one monthly snapshot at a time, in
-    ascending order, each write with ``mode``; returns the folder read back.
-    Only the list of months reaches the driver."""
+    ascending order; returns the folder read back. ``mode`` says what happens
+    to a folder that exists already, as for a single write; the months of one
+    call always join each other. Only the list of months reaches the driver."""
+    if mode == "ignore" and files.exists(spark, output):
+        return spark.read.parquet(output)
     months = [r[0] for r in rows.select("snapshot").distinct().orderBy("snapshot").collect()]
-    for month in months:
-        write_parquet(rows.where(F.col("snapshot") == month), output, mode=mode)
+    if not months:
+        write_parquet(rows, output, mode=mode)
+    for i, month in enumerate(months):
+        write_parquet(rows.where(F.col("snapshot") == month), output, mode="append" if i else mode)
     return spark.read.parquet(output)
 
 
@@ -39,10 +45,11 @@ def append_clickstream_snapshots(spark: SparkSession, folder: str, output: str |
 
 
 def ingested_deliveries(spark: SparkSession, bronze_path: str) -> set[str]:
-    """Delivered files already committed to an incremental bronze folder."""
+    """Delivered files already committed to an incremental bronze folder, as
+    paths relative to the delivery folder."""
     prefix = f"{DELIVERY}="
     names = files.list_names(spark, bronze_path)
-    return {n[len(prefix):] for n in names if n.startswith(prefix)}
+    return {unquote(n[len(prefix):]) for n in names if n.startswith(prefix)}
 
 
 def ingest_new_clickstream_files(spark: SparkSession, delivery_path: str, bronze_path: str,
@@ -52,7 +59,8 @@ def ingest_new_clickstream_files(spark: SparkSession, delivery_path: str, bronze
     delivered (``loaded_at``) at or before ``cutoff``; returns the files
     ingested by this run.
 
-    Each delivered file lands in its own ``delivery=<name>`` partition,
+    Each delivered file lands in its own ``delivery=<path>`` partition, named
+    by its path below the delivery folder,
     written with dynamic partition overwrite. A partition appears only once
     its file is fully written, so the set of partitions is the record of
     ingested files: a run stopped midway leaves some files recorded and the
@@ -60,11 +68,11 @@ def ingest_new_clickstream_files(spark: SparkSession, delivery_path: str, bronze
     """
     delivered = files.list_data_files(spark, delivery_path)
     done = ingested_deliveries(spark, bronze_path)
-    todo = [p for p in delivered if p.rsplit("/", 1)[-1] not in done]
+    todo = [p for p in delivered if files.relative(spark, delivery_path, p) not in done]
     if not todo:
         return []
     rows = (read_clickstream(spark, todo, delimiter, header)
-            .withColumn(DELIVERY, _delivery_col()))
+            .withColumn(DELIVERY, _delivery_col(spark, delivery_path)))
     if cutoff is not None:
         ready = (rows.groupBy(DELIVERY).agg(F.max("loaded_at").alias("t"))
                  .where(F.col("t") <= F.lit(cutoff)).select(DELIVERY))
@@ -80,9 +88,11 @@ def ingest_new_clickstream_files(spark: SparkSession, delivery_path: str, bronze
     return sorted(names)
 
 
-def _delivery_col():
-    """File name of the delivered file a row was read from."""
-    return F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+def _delivery_col(spark: SparkSession, delivery_path: str):
+    """Path of a row's file relative to the delivery folder."""
+    base = files.folder_path(spark, delivery_path)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.locate(base, path) + len(base))
 
 
 def read_incremental_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:

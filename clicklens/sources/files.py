@@ -25,19 +25,31 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def folder_path(spark: SparkSession, path: str) -> str:
+    """The folder's path without its file system, with a slash at the end."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toUri().getPath()).rstrip("/") + "/"
+
+
+def relative(spark: SparkSession, folder: str, path: str) -> str:
+    """The part of a file's full ``path`` below ``folder``."""
+    return path.split(folder_path(spark, folder), 1)[-1]
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the visible data files under ``path``, recursively
-    (names starting with ``_`` or ``.`` are bookkeeping and skipped)."""
+    (below it, names starting with ``_`` or ``.`` are bookkeeping and
+    skipped)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
+    base = folder_path(spark, path)
     it = fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
-        name = str(st.getPath().getName())
-        parent_parts = str(st.getPath()).split("/")
-        if name.startswith(("_", ".")) or any(x.startswith(("_", ".")) for x in parent_parts[-4:-1]):
+        below = str(st.getPath()).split(base, 1)[-1]
+        if any(name.startswith(("_", ".")) for name in below.split("/")):
             continue
         out.append(str(st.getPath()))
     return sorted(out)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.text import split_on_space, tokenize
 from clicklens.functions.values import digits_only, is_int_id, parse_count
-from clicklens.operators.words import HEALTH_CHECK_SENTENCE, health_check, word_count
+from clicklens.operators.words import health_check, word_count
 
 
 def _tokens(spark, texts):
@@ -33,7 +33,7 @@ def test_word_count_case_sensitive(spark):
 
 def test_health_check(spark):
     counts = {r.word: r["count"] for r in health_check(spark).collect()}
-    assert counts["Hello"] == 5 and sum(counts.values()) == len(HEALTH_CHECK_SENTENCE.split(" "))
+    assert counts == {"north": 2, "North": 1, "wind": 1, "": 1, "turns": 1, "at": 1, "the": 1, "gate": 1}
 
 
 def test_ids_and_counts(spark):
@@ -41,6 +41,6 @@ def test_ids_and_counts(spark):
     got = [(r[0], r[1]) for r in df.select(digits_only("v").alias("d")).select("d", is_int_id("d")).collect()]
     assert got == [("12", True), ("3", True), ("2147483647", True), ("2147483648", False), ("", False),
                    ("007", True)]
-    n = spark.createDataFrame([(" 12 ",), ("+5",), ("1,234",), ("12.0",), ("\t7",), ("-2",), ("3000000000",)], "n string")
-    assert [r[0] for r in n.select(parse_count("n")).collect()] == [12, 5, None, None, None, -2, None]
+    n = spark.createDataFrame([("12\n",), (" 12 ",), ("+5",), ("1,234",), ("12.0",), ("\t7",), ("-2",), ("3000000000",)], "n string")
+    assert [r[0] for r in n.select(parse_count("n")).collect()] == [None, 12, 5, None, None, None, -2, None]
     assert n.select(parse_count("n", 64)).collect()[-1][0] == 3000000000
