@@ -84,15 +84,16 @@ def train(rows: DataFrame, per_language: int = 600, dimensions: int = 16, epochs
         counted = [np.unique(buckets[a:b], return_counts=True) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         return [[c[0] for c in counted], [c[1] for c in counted]]
 
-    got = map_texts(sample, "_text", "buckets array<int>, counts array<int>", features, keep_text=False).collect()
-    got.sort(key=lambda r: (r["_n"], r["_lang"]))
-    languages = tuple(sorted({r["_lang"] for r in got}))
+    got = map_texts(sample, "_text", "buckets array<int>, counts array<int>", features, keep_text=False).toArrow()
+    got = got.sort_by([("_n", "ascending"), ("_lang", "ascending")]).combine_chunks()
+    labels = got.column("_lang").to_pylist()
+    languages = tuple(sorted(set(labels)))
     if not languages:
         return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0), 1.0)
     docs = []
-    for r in got:
-        counts = np.array(r["counts"], np.float32)
-        docs.append((np.array(r["buckets"], np.int64), counts / max(counts.sum(), 1), languages.index(r["_lang"])))
+    for label, buckets, counts in zip(labels, got.column("buckets"), got.column("counts"), strict=True):
+        seen = counts.values.to_numpy().astype(np.float32)
+        docs.append((buckets.values.to_numpy(), seen / max(seen.sum(), 1), languages.index(label)))
     learn, check = [d for i, d in enumerate(docs) if i % 5], docs[::5]
     random = np.random.default_rng(seed)
     embed = random.normal(0, 0.1, (1 << BUCKET_BITS, dimensions)).astype(np.float32)
