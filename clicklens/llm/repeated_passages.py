@@ -141,24 +141,24 @@ def _repeated_spans(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = length - GRAM
         for table in sorted_groups(batches, "key", MERGE_ROWS):
-            if len(table) < 2:
-                continue
             table = table.combine_chunks()
-            place, first = table.column("place").to_numpy(), table.column("first").to_numpy()
+            lead, copies = table.column("lead").to_numpy(), table.column("copies").to_numpy()
             data, at = flat_bytes(table.column("around").chunk(0))
             size = np.diff(at)
             # 0xFF and 0xFE are no UTF-8 bytes, so what is missing never equals text.
-            context = np.full((len(place), before + length), 0xFF, np.uint8)
+            context = np.full((len(lead), before + length), 0xFF, np.uint8)
             context[:, :before] = 0xFE
-            shift = before - (place - first)
-            context[np.repeat(np.arange(len(place)), size), ragged(shift, size)] = data[:at[-1]]
+            shift = before - lead
+            context[np.repeat(np.arange(len(lead)), size), ragged(shift, size)] = data[:at[-1]]
             flags = merge_repeats(context, shift, shift + size - length, length)
+            window = np.arange(flags.shape[1])
+            flags |= (copies > 1)[:, None] & (window >= shift[:, None]) & (window <= (shift + size - length)[:, None])
             edge = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             row, begin = np.nonzero(edge == 1)
             end = np.nonzero(edge == -1)[1] - 1 + length
-            origin = place[row] - before
             yield pa.RecordBatch.from_arrays(
-                [table.column("text_id").chunk(0).take(pa.array(row)), pa.array(origin + begin), pa.array(origin + end)], ["text_id", "start", "end"])
+                [table.column("context").chunk(0).take(pa.array(row)), pa.array(begin - shift[row]),
+                 pa.array(end - shift[row])], ["same", "begin", "stop"])
     return run
 
 
@@ -203,10 +203,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
              .mapInArrow(_only_repeated, "key long, text_id binary, place long")
              .groupBy("text_id").agg(F.collect_list("place").alias("places")))
     around = (distinct.select("text_id", "text").join(found, "text_id")
-              .mapInArrow(_surroundings(length), "key long, text_id binary, place long, first long, around binary"))
-    spans = (around.repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_repeated_spans(length), "text_id binary, start long, end long")
-             .groupBy("text_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+              .mapInArrow(_surroundings(length), "key long, text_id binary, place long, first long, around binary")
+              .withColumn("lead", F.col("place") - F.col("first"))
+              .withColumn("context", F.unhex(F.sha2(F.concat("around", F.col("lead").cast("string").cast("binary")), 256))))
+    # Equal surroundings are merged once, however many texts hold them.
+    merged = (around.groupBy("key", "context").agg(F.first("around").alias("around"), F.first("lead").alias("lead"),
+                                                   F.count("*").alias("copies"))
+              .repartition("key").sortWithinPartitions("key")
+              .mapInArrow(_repeated_spans(length), "same binary, begin long, stop long"))
+    spans = (around.select("text_id", "context", "first").join(merged, F.col("context") == F.col("same"))
+             .groupBy("text_id").agg(F.collect_list(F.col("first") + F.col("begin")).alias("starts"),
+                                     F.collect_list(F.col("first") + F.col("stop")).alias("ends")))
     whole = (F.col("copies") > 1) & (F.octet_length("text") >= length)
     cut = distinct.join(spans, "text_id", "left").select(
         "text_id", F.struct("text", F.when(whole, F.array(F.lit(0).cast("long"))).otherwise(F.col("starts")).alias("starts"),
