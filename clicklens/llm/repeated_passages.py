@@ -11,11 +11,17 @@ of ``length`` bytes depends on that window alone, so equal windows have equal
 anchors at equal places. Only anchors that occur twice carry their
 surroundings into a merge, which starts at their far end and walks back to the
 first window that belongs to them.
+
+An anchor with more surroundings than one merge takes is divided by window:
+the windows that start nearer to it and those that start farther away share
+more bytes among themselves than the anchor alone, and these bytes become the
+new, finer keys. Halving ends at single windows, which are equal or apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.flat_text import PAD, flat_bytes, mix, ragged, sorted_groups, text_blocks
+from clicklens.llm.links import stored
 
 GRAM = 32
-#: Surroundings merged at once; a larger group of one anchor stays together.
+#: Surroundings merged at once; a key with more of them is divided.
 MERGE_ROWS = 20_000
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -97,26 +104,6 @@ def _emit_anchors(length: int):
     return run
 
 
-def _only_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of a sorted partition whose key has another row, as a stream."""
-    held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        if held is not None:
-            batch = pa.Table.from_batches([held[0], batch]).combine_chunks().to_batches()[0]
-        key = batch.column("key").to_numpy()
-        twice = np.zeros(len(key), bool)
-        twice[1:] = key[1:] == key[:-1]
-        twice[:-1] |= twice[1:]
-        if held is not None:
-            twice[0] |= held[1]
-        yield batch.slice(0, len(key) - 1).filter(pa.array(twice[:-1]))
-        held = batch.slice(len(key) - 1), bool(twice[-1])
-    if held is not None and held[1]:
-        yield held[0]
-
-
 def _surroundings(length: int):
     """Per repeated anchor: its key, where its windows start, and their text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,9 +118,10 @@ def _surroundings(length: int):
             cut = data[ragged(offsets[text] + first, size)]
             ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), block.column("text_id").take(pa.array(text)), pa.array(place), pa.array(first),
+                [pa.array(key), block.column("text_id").take(pa.array(text)), pa.array(first, pa.int32()),
+                 pa.array(place - first, pa.int32()),
                  pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(cut)])],
-                ["key", "text_id", "place", "first", "around"])
+                ["key", "text_id", "first", "lead", "around"])
     return run
 
 
@@ -157,11 +145,54 @@ def _repeated_spans(length: int):
             row, begin = np.nonzero(edge == 1)
             end = np.nonzero(edge == -1)[1] - 1 + length
             yield pa.RecordBatch.from_arrays(
-                [table.column("context").chunk(0).take(pa.array(row)), pa.array(begin - shift[row]),
-                 pa.array(end - shift[row])], ["same", "begin", "stop"])
+                [table.column("key").chunk(0).take(pa.array(row)), table.column("context").chunk(0).take(pa.array(row)),
+                 pa.array(begin - shift[row]), pa.array(end - shift[row])], ["merged_key", "same", "begin", "stop"])
     return run
 
 
+def _divided(around: DataFrame, length: int) -> DataFrame:
+    """Every surrounding as two: its windows that start ``low .. middle`` bytes
+    in front of the anchor, and those up to ``high``. The new key is a hash of
+    the bytes that all windows of a half have in common."""
+    middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+    least = F.col("lead") - F.octet_length("around") + length
+    halves = F.explode(F.array(F.struct(F.col("low").alias("from"), middle.alias("to")),
+                               F.struct((middle + 1).alias("from"), F.col("high").alias("to"))))
+    near, far = F.greatest(least, F.col("half.from")), F.least("lead", F.col("half.to"))
+    shared = F.substring("around", F.col("lead") - F.col("half.from") + 1,
+                         length - F.col("half.to") + F.col("half.from"))
+    return (around.withColumn("half", halves).where(near <= far)
+            .select(F.xxhash64("key", "half.from", shared).alias("key"), "text_id",
+                    (F.col("first") + F.col("lead") - far).alias("first"), far.alias("lead"),
+                    F.col("half.from").alias("low"), F.col("half.to").alias("high"),
+                    F.substring("around", F.col("lead") - far + 1, far - near + length).alias("around")))
+
+
+def _spans(around: DataFrame, length: int, merge_rows: int) -> DataFrame:
+    """``(text_id, start, stop)`` of the repeated runs in all surroundings."""
+    found = []
+    while True:
+        around = stored(around.withColumn("context", F.unhex(F.sha2(
+            F.concat("around", F.col("lead").cast("string").cast("binary")), 256))), "surroundings")
+        # Equal surroundings are merged once, however many texts hold them.
+        distinct = around.groupBy("key", "context").agg(
+            F.first("around").alias("around"), F.first("lead").alias("lead"), F.count("*").alias("copies"))
+        large = stored(around.groupBy("key", "context").agg(F.lit(1).alias("one")).groupBy("key")
+                       .agg(F.count("*").alias("n")).where(F.col("n") > merge_rows).select("key"), "large-anchors")
+        divide = not large.isEmpty()
+        if divide:
+            distinct = distinct.join(large, "key", "left_anti")
+        merged = (distinct.repartition("key").sortWithinPartitions("key")
+                  .mapInArrow(_repeated_spans(length), "merged_key long, same binary, begin long, stop long"))
+        found.append(around.select("text_id", "key", "context", "first")
+                     .join(merged, (F.col("context") == F.col("same")) & (F.col("key") == F.col("merged_key")))
+                     .select("text_id", (F.col("first") + F.col("begin")).alias("start"),
+                             (F.col("first") + F.col("stop")).alias("stop")))
+        if not divide:
+            return reduce(DataFrame.unionAll, found)
+        around = _divided(around.join(large, "key", "left_semi"), length)
+
+
 def remove_repeats(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> list:
     """``(kept bytes, removed, runs)`` of each text without its spans."""
     data, offsets = flat_bytes(texts)
@@ -183,7 +214,8 @@ def remove_repeats(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> list:
     return [kept, removed, runs]
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "text",
+                             merge_rows: int = MERGE_ROWS) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``
     and ``n_spans``.
 
@@ -192,28 +224,22 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
     judged as they came in. So of a passage that repeats no copy stays, and of
     two equal texts of that length neither. ``kept`` may begin or end within a
     character. A null text counts as empty. Repeated rows count as copies.
-    Columns already named like a new one are replaced.
+    Columns already named like a new one are replaced. ``merge_rows`` bounds
+    the surroundings of one key that a task merges; results do not depend on it.
     """
     new = ["kept", "n_bytes", "n_removed", "n_spans"]
     text_id = F.substring(F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)), 1, 16)
     distinct = (docs.select(text_id.alias("text_id"), F.col(text).alias("text")).where(F.length("text") > 0)
                 .groupBy("text_id").agg(F.first("text").alias("text"), F.count("*").alias("copies")))
-    found = (distinct.select("text_id", "text").mapInArrow(_emit_anchors(length), "key long, text_id binary, place long")
-             .repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_only_repeated, "key long, text_id binary, place long")
-             .groupBy("text_id").agg(F.collect_list("place").alias("places")))
+    places = stored(distinct.select("text_id", "text")
+                    .mapInArrow(_emit_anchors(length), "key long, text_id binary, place long"), "anchors")
+    twice = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    found = places.join(twice, "key", "left_semi").groupBy("text_id").agg(F.collect_list("place").alias("places"))
     around = (distinct.select("text_id", "text").join(found, "text_id")
-              .mapInArrow(_surroundings(length), "key long, text_id binary, place long, first long, around binary")
-              .withColumn("lead", F.col("place") - F.col("first"))
-              .withColumn("context", F.unhex(F.sha2(F.concat("around", F.col("lead").cast("string").cast("binary")), 256))))
-    # Equal surroundings are merged once, however many texts hold them.
-    merged = (around.groupBy("key", "context").agg(F.first("around").alias("around"), F.first("lead").alias("lead"),
-                                                   F.count("*").alias("copies"))
-              .repartition("key").sortWithinPartitions("key")
-              .mapInArrow(_repeated_spans(length), "same binary, begin long, stop long"))
-    spans = (around.select("text_id", "context", "first").join(merged, F.col("context") == F.col("same"))
-             .groupBy("text_id").agg(F.collect_list(F.col("first") + F.col("begin")).alias("starts"),
-                                     F.collect_list(F.col("first") + F.col("stop")).alias("ends")))
+              .mapInArrow(_surroundings(length), "key long, text_id binary, first int, lead int, around binary")
+              .withColumns({"low": F.lit(0), "high": F.lit(length - GRAM)}))
+    spans = (_spans(around, length, merge_rows).groupBy("text_id")
+             .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("ends")))
     whole = (F.col("copies") > 1) & (F.octet_length("text") >= length)
     cut = distinct.join(spans, "text_id", "left").select(
         "text_id", F.struct("text", F.when(whole, F.array(F.lit(0).cast("long"))).otherwise(F.col("starts")).alias("starts"),

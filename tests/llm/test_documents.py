@@ -119,10 +119,11 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts, words, percent):
     assert near_duplicate_groups(empty(docs), words, percent).count() == 0
 
 
-def test_repeated_passages_equal_a_count_of_all_windows(docs, texts):
+@pytest.mark.parametrize("merge_rows", [20_000, 3])
+def test_repeated_passages_equal_a_count_of_all_windows(docs, texts, merge_rows):
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[k:k + 200] for t in raw for k in range(len(t) - 199))
-    got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    got = {r.doc_id: r for r in remove_repeated_passages(docs, merge_rows=merge_rows).collect()}
     for i, text in enumerate(raw):
         gone = bytearray(len(text))
         for k in range(len(text) - 199):
