@@ -5,23 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clicklens.sources.parquet import write_parquet
 
 _CORRUPT = "_corrupt_record"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Fields read from each article object. ``id`` is text so that a JSON number
-# keeps its digits and a JSON string its decoded value.
-ARTICLE_JSON_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType(), True),
-    T.StructField("title", T.StringType(), True),
-    T.StructField("text", T.StringType(), True),
-    T.StructField("url", T.StringType(), True),
-    T.StructField("rev_id", T.LongType(), True),
-    T.StructField("rev_ts", T.StringType(), True),
-    T.StructField(_CORRUPT, T.StringType(), True),
-])
+# Fields read from each article object, as text: a JSON number keeps its
+# digits and a JSON string its decoded value.
+ARTICLE_JSON_FIELDS = "id string, title string, text string, url string, rev_id string, rev_ts string"
 
 BRONZE_ARTICLE_COLUMNS = ["id", "title", "text", "url", "rev_id", "rev_ts",
                           "source_file", "line_no"]
@@ -33,14 +25,19 @@ def parse_article_lines(lines: DataFrame) -> DataFrame:
     Adds ``is_object`` (the line is one valid JSON object) next to the parsed
     fields. A line that is not an object never changes any other row.
     """
-    parsed = F.from_json("line", ARTICLE_JSON_SCHEMA,
-                         {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    return (lines.withColumn("_j", parsed)
-            .select(
-                "*",
-                (F.col("line").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()).alias("is_object"),
-                *[F.col(f"_j.{c}").alias(c) for c in ("id", "title", "text", "url", "rev_id", "rev_ts")],
-            ).drop("_j"))
+    # The parser stops after a first value and ignores what follows. Inside an
+    # array and inside an object, only a line that is one whole value fits both.
+    field = F.from_json(F.concat(F.lit('{"v":'), "line", F.lit("}")),
+                        f"v struct<{ARTICLE_JSON_FIELDS}>, {_CORRUPT} string",
+                        {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT})
+    element = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<struct<id:string>>", _STRICT)
+    one_object = ((F.size("_e") == 1) & F.get("_e", F.lit(0)).isNotNull()
+                  & F.col("_j.v").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull())
+    return (lines.withColumns({"_j": field, "_e": element})
+            .select("*", F.coalesce(one_object, F.lit(False)).alias("is_object"),
+                    *[F.col(f"_j.v.{c}").alias(c) for c in ("id", "title", "text", "url")],
+                    F.col("_j.v.rev_id").try_cast("long").alias("rev_id"), F.col("_j.v.rev_ts").alias("rev_ts"))
+            .drop("_j", "_e"))
 
 
 def bronze_articles(lines: DataFrame) -> DataFrame:

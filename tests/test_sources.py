@@ -87,3 +87,13 @@ def test_merge_is_idempotent_and_grouping_free(spark, scratch):
     assert {r.n for r in one.collect()} == {99}
     again = merge_clickstream(spark, rows, os.path.join(scratch, "two"), runs=2)
     assert again.count() == two.count()
+
+
+def test_only_lines_that_are_one_json_object_become_articles(spark):
+    good = ['{"id": 1}', ' {"id": "1", "rev_id": "7"} ', '{}', '{"id": 1, "more": [{"a": "}]"}]}']
+    bad = ["", "  ", None, '{"id": 1} junk', '{"id": 1} {"id": 2}', '{"id": 1}, {"id": 2}', "{'id': 1}", '{"id": NaN}',
+           '{"id": 1}] [{"id": 2}', '{"id": 1}} {', '{"id": 1}, "w": {"id": 2}', "[]", '[{"id": 1}]', "5", "null", '"x"']
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(good + bad)],
+                                  "source_file string, line_no long, line string")
+    assert {r.line_no: r.rev_id for r in bronze_articles(lines).collect()} == {0: None, 1: 7, 2: None, 3: None}
+    assert malformed_article_lines(lines).count() == len(bad)
