@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from clicklens.operators.cleaning import clean_articles_detail, quarantine_article_lines
 from clicklens.plans.merge_jobs import ARTICLE_COLUMNS, article_merge_table
 from clicklens.sources.articles import bronze_articles
+from clicklens.streaming.sinks import run_name
 
 # A delivered dump line: the file and line it came from, the raw JSON text
 # and the delivery time.
@@ -32,19 +33,19 @@ def read_article_stream(spark: SparkSession, delivery_path: str,
 
 class ArticleStreamSink:
     """Per micro-batch: quarantine rejected lines and upsert the cleaned
-    rows into the latest-revision table. Both writes are keyed by the batch
-    id, so a replayed batch changes nothing."""
+    rows into the latest-revision table. Both writes are keyed by the
+    checkpoint and batch id, so a replayed batch changes nothing."""
 
-    def __init__(self, spark: SparkSession, silver_root: str, quarantine_path: str):
+    def __init__(self, spark: SparkSession, silver_root: str, quarantine_path: str, checkpoint: str):
         self.spark = spark
         self.table = article_merge_table(spark, silver_root)
-        self.quarantine_path = quarantine_path
+        self.quarantine_path, self.checkpoint = quarantine_path, checkpoint
 
     def write_batch(self, lines: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id:012d}"
+        name = f"{run_name(self.spark, self.checkpoint)}-batch-{batch_id:012d}"
         lines = lines.persist()
         (quarantine_article_lines(lines).write.mode("overwrite")
-         .parquet(f"{self.quarantine_path}/batch={batch_id:012d}"))
+         .parquet(f"{self.quarantine_path}/batch={name}"))
         clean = clean_articles_detail(bronze_articles(lines)).select(*ARTICLE_COLUMNS)
         self.table.merge(clean.withColumn("_delivery", F.lit(name)), [name], file_col="_delivery")
         lines.unpersist()
@@ -59,7 +60,7 @@ class ArticleStreamSink:
 def stream_clean_articles(spark: SparkSession, delivery_path: str, silver_root: str, quarantine_path: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           available_now: bool = True):
-    sink = ArticleStreamSink(spark, silver_root, quarantine_path)
+    sink = ArticleStreamSink(spark, silver_root, quarantine_path, checkpoint)
     writer = (read_article_stream(spark, delivery_path, max_files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(sink.write_batch))
     q = (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -61,7 +61,7 @@ def stream_destination_clicks(spark: SparkSession, delivery_path: str, table_roo
               .agg(F.count(F.lit(1)).alias("edges"), F.sum(clicks_or_zero("n")).alias("clicks")))
     sink = destination_clicks_sink(spark, table_root)
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(sink.write_batch))
+              .foreachBatch(sink.writer(checkpoint)))
     return _run(writer, available_now)
 
 
@@ -95,7 +95,7 @@ def stream_on_time_snapshot_totals(spark: SparkSession, delivery_path: str, tabl
                    F.max("loaded_at").alias("last_delivery")))
     sink = on_time_sink(spark, table_root)
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(sink.write_batch))
+              .foreachBatch(sink.writer(checkpoint)))
     return _run(writer, available_now)
 
 
@@ -129,5 +129,5 @@ def stream_topic_transitions(spark: SparkSession, delivery_path: str, topic_coun
     totals = joined.groupBy("previous_topic", "current_topic").agg(F.sum(weight).alias("clicks"))
     sink = transitions_sink(spark, table_root)
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(sink.write_batch))
+              .foreachBatch(sink.writer(checkpoint)))
     return _run(writer, available_now)

@@ -45,3 +45,15 @@ def test_graph_jobs_fail_when_rounds_run_out(spark):
                 lambda: hops_from(chain, "0", max_iter=2)):
         with pytest.raises(RuntimeError):
             run()
+
+
+def test_a_stream_with_a_new_checkpoint_adds_to_the_table(spark, tmp_path):
+    from clicklens.streaming.sinks import KeyedSink
+    sink = KeyedSink(spark, str(tmp_path / "table"), ["k"], ["k", "n"])
+    for run, (key, n) in enumerate([("a", 1), ("b", 2)]):
+        checkpoint = tmp_path / f"checkpoint-{run}"
+        checkpoint.mkdir()
+        (checkpoint / "metadata").write_text(f'{{"id": "stream-{run}"}}')
+        for _ in range(2):  # the second time is a replay after a restart
+            sink.writer(str(checkpoint))(spark.createDataFrame([(key, n)], "k string, n long"), 0)
+    assert sorted(map(tuple, sink.read().collect())) == [("a", 1), ("b", 2)]
