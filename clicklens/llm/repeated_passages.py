@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicklens.llm.flat_text import PAD, flat_bytes, mix, ragged, sorted_groups, text_blocks
 from clicklens.llm.links import stored
@@ -172,8 +173,8 @@ def _spans(around: DataFrame, length: int, merge_rows: int) -> DataFrame:
     """``(text_id, start, stop)`` of the repeated runs in all surroundings."""
     found = []
     while True:
-        around = stored(around.withColumn("context", F.unhex(F.sha2(
-            F.concat("around", F.col("lead").cast("string").cast("binary")), 256))), "surroundings")
+        around = stored(around.withColumn("context", F.substring(F.unhex(F.sha2(
+            F.concat("around", F.col("lead").cast("string").cast("binary")), 256)), 1, 16)), "surroundings")
         # Equal surroundings are merged once, however many texts hold them.
         distinct = around.groupBy("key", "context").agg(
             F.first("around").alias("around"), F.first("lead").alias("lead"), F.count("*").alias("copies"))
@@ -229,33 +230,34 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
     """
     new = ["kept", "n_bytes", "n_removed", "n_spans"]
     text_id = F.substring(F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)), 1, 16)
-    distinct = (docs.select(text_id.alias("text_id"), F.col(text).alias("text")).where(F.length("text") > 0)
-                .groupBy("text_id").agg(F.first("text").alias("text"), F.count("*").alias("copies")))
-    places = stored(distinct.select("text_id", "text")
-                    .mapInArrow(_emit_anchors(length), "key long, text_id binary, place long"), "anchors")
-    twice = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    filled = docs.select(text_id.alias("text_id"), F.col(text).alias("text")).where(F.length("text") > 0)
+    distinct = filled.groupBy("text_id").agg(F.first("text").alias("text"))
+    copied = (filled.select("text_id", F.octet_length("text").alias("size")).where(F.col("size") >= length)
+              .groupBy("text_id", "size").agg(F.count("*").alias("copies")).where("copies > 1")
+              .select("text_id", F.lit(0).alias("start"), F.col("size").cast("long").alias("stop")))
+
+    places = stored(distinct.mapInArrow(_emit_anchors(length), "key long, text_id binary, place long"), "anchors")
+    # Written first, so that a join can divide the rows of a very common anchor.
+    twice = stored(places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-anchors")
     found = places.join(twice, "key", "left_semi").groupBy("text_id").agg(F.collect_list("place").alias("places"))
-    around = (distinct.select("text_id", "text").join(found, "text_id")
+    around = (distinct.join(found, "text_id")
               .mapInArrow(_surroundings(length), "key long, text_id binary, first int, lead int, around binary")
               .withColumns({"low": F.lit(0), "high": F.lit(length - GRAM)}))
-    spans = (_spans(around, length, merge_rows).groupBy("text_id")
-             .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("ends")))
-    whole = (F.col("copies") > 1) & (F.octet_length("text") >= length)
-    cut = distinct.join(spans, "text_id", "left").select(
-        "text_id", F.struct("text", F.when(whole, F.array(F.lit(0).cast("long"))).otherwise(F.col("starts")).alias("starts"),
-                            F.when(whole, F.array(F.octet_length("text").cast("long"))).otherwise(F.col("ends")).alias("ends")
-                            ).alias("marked"))
+    spans = (_spans(around, length, merge_rows).unionAll(copied).groupBy("text_id")
+             .agg(F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops")))
+
+    rest = docs.drop(*new)
+    schema = StructType([*rest.schema.fields, *StructType.fromDDL(
+        "kept binary, n_bytes long, n_removed long, n_spans long").fields])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            kept, removed, runs = remove_repeats(*(block.column(c) for c in ("text", "starts", "ends")))
+        for block in text_blocks(batches, text):
+            kept, removed, runs = remove_repeats(*(block.column(c) for c in (text, "_starts", "_stops")))
+            size = [len(k) + n for k, n in zip(kept, removed, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [block.column("text_id"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
-                 pa.array(runs, pa.int64())], ["_text_id", "kept", "n_removed", "n_spans"])
-
-    result = (cut.select("text_id", "marked.*")
-              .mapInArrow(keep, "_text_id binary, kept binary, n_removed long, n_spans long"))
-    kept = docs.drop(*new).withColumn("n_bytes", F.octet_length(F.coalesce(text, F.lit(""))).cast("long"))
-    return (kept.withColumn("_key", text_id).join(result, F.col("_key") == F.col("_text_id"), "left")
-            .drop("_key", "_text_id").withColumn("kept", F.coalesce("kept", F.lit(b"")))
-            .fillna(0, ["n_removed", "n_spans"]))
+                [*(block.column(c) for c in schema.names[:-4]), pa.array(kept, pa.binary()), pa.array(size, pa.int64()),
+                 pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], schema.names)
+
+    return (rest.withColumn("_text_id", text_id)
+            .join(spans.withColumnRenamed("text_id", "_same"), F.col("_text_id") == F.col("_same"), "left")
+            .drop("_text_id", "_same").mapInArrow(keep, schema))
