@@ -8,12 +8,13 @@ anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.values import (clicks_or_zero, digits_only, is_int_id,
                                         next_month, parse_count, trim_spaces)
 from clicklens.operators.ranking import top_k, top_k_per_group
+from clicklens.session import shared_dir
 
 
 def top_pages(silver: DataFrame, side: str, k: int = 10) -> DataFrame:
@@ -145,22 +146,27 @@ def top_referrers_per_page(silver: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("curr_id", "rank", "prev_id", "clicks")
 
 
+def _after_first(months: DataFrame) -> DataFrame:
+    """Rows of a table with one row per month, without the earliest month."""
+    first = F.min("snapshot").over(Window.partitionBy(F.lit(1)))
+    return months.withColumn("_first", first).where(F.col("snapshot") > F.col("_first")).drop("_first")
+
+
 def trending_pages(silver: DataFrame, k: int = 10) -> DataFrame:
     """Per month, the ``k`` destinations whose clicks grew most over the
     month before (a page absent in a month counts 0 there)."""
-    monthly = silver.groupBy("snapshot", "curr_id").agg(F.sum(clicks_or_zero("n")).alias("c"))
-    months = monthly.select("snapshot").distinct()
-    # Each month's sums appear once as "this month" and once, shifted, as the
-    # next month's "previous month"; one aggregation lines them up.
-    current = monthly.select("snapshot", "curr_id", F.col("c").alias("clicks"),
-                             F.lit(0).cast("long").alias("prev_clicks"))
-    shifted = monthly.select(next_month("snapshot").alias("snapshot"), "curr_id",
-                             F.lit(0).cast("long").alias("clicks"), F.col("c").alias("prev_clicks"))
-    both = (current.unionByName(shifted).groupBy("snapshot", "curr_id")
+    shared_dir(silver.sparkSession)
+    # Kept, as both the changes and the list of months are drawn from it.
+    monthly = silver.groupBy("snapshot", "curr_id").agg(F.sum(clicks_or_zero("n")).alias("c")).checkpoint()
+    # Each month's sums count for the month itself and, as the previous
+    # month's, for the next; one aggregation lines them up.
+    none = F.lit(0).cast("long")
+    roles = F.array(F.struct("snapshot", F.col("c").alias("clicks"), none.alias("prev_clicks")),
+                    F.struct(next_month("snapshot").alias("snapshot"), none.alias("clicks"),
+                             F.col("c").alias("prev_clicks")))
+    both = (monthly.select("curr_id", F.inline(roles)).groupBy("snapshot", "curr_id")
             .agg(F.sum("clicks").alias("clicks"), F.sum("prev_clicks").alias("prev_clicks")))
-    earliest = months.agg(F.min("snapshot").alias("m"))
-    eligible = months.join(earliest, F.col("snapshot") > F.col("m")).select("snapshot")
-    changes = (both.join(eligible, "snapshot")
+    changes = (both.join(_after_first(monthly.select("snapshot").distinct()), "snapshot")
                .withColumn("change", F.col("clicks") - F.col("prev_clicks")))
     ranked = top_k_per_group(changes, ["snapshot"], k, [F.col("change").desc(), F.col("curr_id").asc()])
     return ranked.select("snapshot", "rank", "curr_id", "clicks", "prev_clicks", "change")
@@ -169,21 +175,17 @@ def trending_pages(silver: DataFrame, k: int = 10) -> DataFrame:
 def edge_churn(silver: DataFrame) -> DataFrame:
     """Per month (except the earliest): distinct edges, and how many are new,
     kept or gone relative to the month before."""
-    edges = silver.select("snapshot", "prev_id", "curr_id")
-    here = edges.select("snapshot", "prev_id", "curr_id", F.lit(1).alias("flag"))
-    before = edges.select(next_month("snapshot").alias("snapshot"), "prev_id", "curr_id", F.lit(2).alias("flag"))
-    flags = (here.unionByName(before).groupBy("snapshot", "prev_id", "curr_id")
+    # Every edge is flagged 1 in its own month and 2 in the month after it.
+    roles = F.array(F.struct("snapshot", F.lit(1).alias("flag")),
+                    F.struct(next_month("snapshot").alias("snapshot"), F.lit(2).alias("flag")))
+    flags = (silver.select("prev_id", "curr_id", F.inline(roles)).groupBy("snapshot", "prev_id", "curr_id")
              .agg(F.bit_or("flag").alias("flag")))
     per_month = (flags.groupBy("snapshot")
                  .agg(F.count(F.when(F.col("flag") != 2, 1)).alias("edges"),
                       F.count(F.when(F.col("flag") == 1, 1)).alias("new_edges"),
                       F.count(F.when(F.col("flag") == 3, 1)).alias("kept_edges"),
                       F.count(F.when(F.col("flag") == 2, 1)).alias("gone_edges")))
-    months = edges.select("snapshot").distinct()
-    earliest = months.agg(F.min("snapshot").alias("m"))
-    eligible = months.join(earliest, F.col("snapshot") > F.col("m")).select("snapshot")
-    return per_month.join(eligible, "snapshot").select(
-        "snapshot", "edges", "new_edges", "kept_edges", "gone_edges")
+    return _after_first(per_month.where("edges > 0"))
 
 
 def monthly_top_destinations(silver: DataFrame, k: int = 10) -> DataFrame:

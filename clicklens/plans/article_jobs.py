@@ -11,7 +11,7 @@ from clicklens.operators import cleaning, topics, words
 from clicklens.plans.layers import article_line_rows, bronze_clicks, silver_article_detail
 from clicklens.plans.output import write_table
 from clicklens.session import scratch_path
-from clicklens.sources.articles import ingest_articles as ingest
+from clicklens.sources.articles import ingest_articles as ingest, read_article_dumps
 from clicklens.plans.sql_fragments import (BRONZE_ARTICLES_SQL, SILVER_ARTICLE_DETAIL_SQL,
                                            SILVER_ARTICLES_SQL)
 
@@ -106,3 +106,12 @@ def ingest_articles(spark: SparkSession, folder: str, output: str | None = None,
     out = output or scratch_path(spark, "bronze_articles")
     return ingest(spark, article_line_rows(spark, folder), out, malformed_path=out + "_malformed",
                   n_files=n_files)
+
+
+def load_article_dumps(spark: SparkSession, dumps: str, output: str | None = None, n_files: int = 2) -> DataFrame:
+    """A folder of JSON-lines dump files parsed into a bronze folder of
+    ``n_files`` files; lines that are not one JSON object are recorded beside
+    it with the name of their file."""
+    out = output or scratch_path(spark, "bronze_articles")
+    bronze = ingest(spark, read_article_dumps(spark, dumps), out, malformed_path=out + "_malformed", n_files=n_files)
+    return bronze.select("source_file", "id", "title", "text", "url", "rev_id", "rev_ts")

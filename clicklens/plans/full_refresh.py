@@ -16,16 +16,17 @@ from clicklens.sources.articles import ingest_articles
 from clicklens.sources.clickstream import ingest_clickstream
 from clicklens.sources.parquet import write_parquet
 
-BRONZE_FILES = 2
-
 
 def full_refresh(spark: SparkSession, click_delivery_path: str, article_lines: DataFrame,
-                 word_vectors: DataFrame, topic_labels: DataFrame, output_root: str) -> DataFrame:
+                 word_vectors: DataFrame, topic_labels: DataFrame, output_root: str, n_files: int = 2,
+                 delimiter: str = "\t", header: bool = True) -> DataFrame:
     """Run the batch and return ``(table, rows)`` for every written table.
 
-    ``click_delivery_path`` holds the tab-separated clickstream dumps,
-    ``article_lines`` the raw article dump lines ``(source_file, line_no,
-    line, ...)``; tables are written under ``output_root``.
+    ``click_delivery_path`` holds the clickstream dumps, whose fields are
+    separated by ``delimiter``, below a header line if ``header`` is set.
+    ``article_lines`` are raw dump lines ``(source_file, line_no, line, ...)``;
+    ``read_article_dumps`` reads them from files. Tables are written under
+    ``output_root``, bronze ones as ``n_files`` files.
     """
     root = output_root.rstrip("/")
     health_check(spark)
@@ -34,10 +35,10 @@ def full_refresh(spark: SparkSession, click_delivery_path: str, article_lines: D
         return f"{root}/{name}"
 
     bronze_clicks = ingest_clickstream(spark, click_delivery_path, path("bronze_clickstream"),
-                                       n_files=BRONZE_FILES, mode="overwrite")
+                                       n_files=n_files, mode="overwrite", delimiter=delimiter, header=header)
     bronze_articles = ingest_articles(spark, article_lines, path("bronze_articles"),
                                       malformed_path=path("quarantine_article_lines"),
-                                      n_files=BRONZE_FILES, mode="overwrite")
+                                      n_files=n_files, mode="overwrite")
 
     def write(name: str, df: DataFrame) -> DataFrame:
         write_parquet(df, path(name), mode="overwrite")

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.values import parse_count
-from clicklens.plans.layers import silver_article_detail, silver_clicks
+from clicklens.operators.cleaning import quarantine_article_lines
+from clicklens.plans.layers import article_line_rows, silver_article_detail, silver_clicks
 from clicklens.plans.merge import MergedTable
 from clicklens.plans.sql_fragments import SILVER_ARTICLE_DETAIL_SQL, SILVER_CLICKS_SQL, VALID_N32
 from clicklens.session import scratch_path
+from clicklens.sources.parquet import write_parquet
 
 CLICK_MERGE_KEY = ["snapshot", "prev_id", "curr_id", "type"]
 CLICK_MERGE_COLUMNS = ["snapshot", "prev_id", "curr_id", "type", "n", "prev_title", "curr_title",
@@ -92,6 +94,8 @@ WHERE r = 1
 
 
 def upsert_latest_articles(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """One silver row per article id holding its latest revision."""
-    return upsert_articles(spark, silver_article_detail(spark, folder),
-                           root or scratch_path(spark, "silver_articles_latest"))
+    """One silver row per article id holding its latest revision. Lines that
+    yield no article are written beside the table with the reason."""
+    root = root or scratch_path(spark, "silver_articles_latest")
+    write_parquet(quarantine_article_lines(article_line_rows(spark, folder)), f"{root.rstrip('/')}_quarantine")
+    return upsert_articles(spark, silver_article_detail(spark, folder), root)

@@ -19,6 +19,16 @@ BRONZE_ARTICLE_COLUMNS = ["id", "title", "text", "url", "rev_id", "rev_ts",
                           "source_file", "line_no"]
 
 
+def read_article_dumps(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of JSON-lines dump files: ``source_file`` is the
+    name of the file, ``line_no`` tells its lines apart without counting them
+    and ``line`` is the text as it stands."""
+    # Spark gives file names as they stand in a URL.
+    return (spark.read.option("lineSep", "\n").text(path)
+            .select(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file"),
+                    F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")))
+
+
 def parse_article_lines(lines: DataFrame) -> DataFrame:
     """Parse raw dump lines ``(source_file, line_no, line, ...)``.
 
@@ -62,5 +72,5 @@ def ingest_articles(spark: SparkSession, lines: DataFrame, output_path: str,
     return the bronze folder read back."""
     write_parquet(bronze_articles(lines), output_path, mode=mode, n_files=n_files)
     if malformed_path:
-        write_parquet(malformed_article_lines(lines), malformed_path, mode=mode, n_files=1)
+        write_parquet(malformed_article_lines(lines), malformed_path, mode=mode)
     return spark.read.parquet(output_path)

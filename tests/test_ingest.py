@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators.graph import connected_components, hops_from, pagerank
+from clicklens.plans.article_jobs import load_article_dumps
 from clicklens.plans.ingest_jobs import append_by_snapshot, ingest_new_clickstream_files
 from clicklens.sources import files
 
@@ -57,3 +58,16 @@ def test_a_stream_with_a_new_checkpoint_adds_to_the_table(spark, tmp_path):
         for _ in range(2):  # the second time is a replay after a restart
             sink.writer(str(checkpoint))(spark.createDataFrame([(key, n)], "k string, n long"), 0)
     assert sorted(map(tuple, sink.read().collect())) == [("a", 1), ("b", 2)]
+
+
+def test_dump_files_keep_names_and_set_broken_lines_aside(spark, tmp_path):
+    dumps = tmp_path / "dumps"
+    dumps.mkdir()
+    (dumps / "part 1%+ü.jsonl").write_text('{"id": 1, "title": " Ü ", "rev_id": 5}\n\n{"id": 2} x\n{"id": 1, "title": " Ü ", "rev_id": 5}')
+    (dumps / "b.jsonl").write_text('{"more": 1, "id": "7"}\n{"id": \n')
+    bronze = load_article_dumps(spark, str(dumps), str(tmp_path / "bronze"))
+    assert sorted((r.source_file, r.id, r.title, r.rev_id) for r in bronze.collect()) == [
+        ("b.jsonl", "7", None, None), ("part 1%+ü.jsonl", "1", " Ü ", 5), ("part 1%+ü.jsonl", "1", " Ü ", 5)]
+    aside = spark.read.parquet(str(tmp_path / "bronze_malformed"))
+    assert sorted((r.source_file, r.line) for r in aside.collect()) == [
+        ("b.jsonl", '{"id": '), ("part 1%+ü.jsonl", ""), ("part 1%+ü.jsonl", '{"id": 2} x')]

@@ -34,3 +34,8 @@ def test_top_k_per_group_limits_before_shuffle(spark, folder):
 def test_cleaning_filters_reach_the_scan(spark, folder):
     plan = _plan(silver_clicks(spark, folder).select("curr_id"))
     assert "PushedFilters: [IsNotNull(prev_id)" in plan
+
+
+def test_churn_reads_the_clickstream_once(spark, folder):
+    plan = _plan(popularity.edge_churn(silver_clicks(spark, folder)))
+    assert plan.count("FileScan") == 1 and "NestedLoop" not in plan
