@@ -216,3 +216,16 @@ def reciprocal_click_share(silver: DataFrame) -> DataFrame:
                       .alias("reciprocal_clicks")))
     return per_month.withColumn(
         "share", F.when(F.col("clicks") != 0, F.col("reciprocal_clicks") / F.col("clicks")))
+
+
+def requested_missing_pages(bronze: DataFrame, articles: DataFrame) -> DataFrame:
+    """Titles behind links to pages that do not exist, with the clicks they
+    got and the number of pages that link to them. ``bronze`` are raw rows, as
+    such links have no destination id; a title that one of ``articles`` bears
+    has been written since and is left out."""
+    source = digits_only("prev_id")
+    wanted = (bronze.where((trim_spaces("type") == "redlink") & F.col("curr_title").isNotNull())
+              .groupBy(trim_spaces("curr_title").alias("title"))
+              .agg(F.sum(clicks_or_zero("n")).alias("clicks"),
+                   F.countDistinct(F.when(source != "", source)).alias("sources")))
+    return wanted.join(articles.select("title"), "title", "left_anti")

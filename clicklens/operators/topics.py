@@ -136,3 +136,20 @@ def article_revision_summary(articles: DataFrame) -> DataFrame:
                  F.min_by("rev_ts", "rev_id").alias("first_rev_ts"),
                  F.max_by("rev_ts", "rev_id").alias("last_rev_ts"),
                  F.countDistinct("title").alias("titles")))
+
+
+def topic_changes(articles: DataFrame, model: TopicModel) -> DataFrame:
+    """Ids whose first and latest revision differ in topic, with both topics.
+
+    Only these two rows of an id are classified. Rows without ``rev_id`` are
+    ignored; among equal ones the smallest source file, then line, counts.
+    """
+    dated = articles.where(F.col("rev_id").isNotNull())
+    ties = [F.col("source_file").asc(), F.col("line_no").asc()]
+    ends = [top_k_per_group(dated, ["id"], 1, [order, *ties]).withColumn("revision", F.lit(name))
+            for name, order in (("first", F.col("rev_id").asc()), ("latest", F.col("rev_id").desc()))]
+    classified = model.classify(ends[0].unionByName(ends[1]).withColumn("page", F.col("id")), ["page", "revision"])
+    return (classified.groupBy("id")
+            .agg(*[F.max(F.when(F.col("revision") == name, F.col("topic"))).alias(f"{name}_topic")
+                   for name in ("first", "latest")])
+            .where(F.col("first_topic") != F.col("latest_topic")))

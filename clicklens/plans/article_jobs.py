@@ -7,13 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklens import tables
-from clicklens.operators import cleaning, topics, words
+from clicklens.operators import cleaning, popularity, topics, words
 from clicklens.plans.layers import article_line_rows, bronze_clicks, silver_article_detail
 from clicklens.plans.output import write_table
 from clicklens.session import scratch_path
 from clicklens.sources.articles import ingest_articles as ingest, read_article_dumps
 from clicklens.plans.sql_fragments import (BRONZE_ARTICLES_SQL, SILVER_ARTICLE_DETAIL_SQL,
-                                           SILVER_ARTICLES_SQL)
+                                           SILVER_ARTICLES_SQL, VALID_N32)
 
 CLEAN_ARTICLES_SQL = SILVER_ARTICLES_SQL
 
@@ -115,3 +115,22 @@ def load_article_dumps(spark: SparkSession, dumps: str, output: str | None = Non
     out = output or scratch_path(spark, "bronze_articles")
     bronze = ingest(spark, read_article_dumps(spark, dumps), out, malformed_path=out + "_malformed", n_files=n_files)
     return bronze.select("source_file", "id", "title", "text", "url", "rev_id", "rev_ts")
+
+
+REQUESTED_MISSING_PAGES_SQL = f"""
+SELECT trim(curr_title, ' ') AS title, CAST(sum(coalesce({VALID_N32}, 0)) AS BIGINT) AS clicks,
+       count(DISTINCT nullif(regexp_replace(prev_id, '[^0-9]', '', 'g'), '')) AS sources
+FROM click_edges
+WHERE trim(type, ' ') = 'redlink' AND curr_title IS NOT NULL
+  AND trim(curr_title, ' ') NOT IN (
+    SELECT title FROM (SELECT title, row_number() OVER (PARTITION BY id ORDER BY rev_id DESC NULLS LAST, source_file,
+                                                        line_no) AS r FROM ({SILVER_ARTICLE_DETAIL_SQL}) a) l
+    WHERE r = 1)
+GROUP BY 1
+"""
+
+
+def requested_missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles that readers click although no such page exists."""
+    return popularity.requested_missing_pages(bronze_clicks(spark, folder),
+                                              topics.latest_revisions(silver_article_detail(spark, folder)))

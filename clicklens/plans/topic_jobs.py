@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens import tables
 from clicklens.operators import topics, transitions
-from clicklens.plans.layers import silver_article_detail, silver_clicks
+from clicklens.operators.cleaning import clean_articles_detail
+from clicklens.plans.layers import silver_article_detail, silver_clicks, spread_small_scan
 from clicklens.plans.output import write_table
 from clicklens.plans.sql_fragments import (SILVER_ARTICLE_DETAIL_SQL, SILVER_CLICKS_SQL, VALID_N32,
                                            valid_count_sql)
 from clicklens.plans.topic_sql import (article_topics_sql, articles_with_rid_sql, embedded_sql,
                                        length_stats_sql, scores_sql, tokens_sql, vector_list)
+from clicklens.sources.articles import bronze_articles
 
 
 S_N32 = valid_count_sql("s.n", 32)
@@ -269,3 +271,13 @@ def similar_articles(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     latest = topics.latest_revisions(silver_article_detail(spark, folder))
     vectors = supplied_model(spark, folder).document_vectors(latest)
     return search(vectors, k)
+
+
+def topic_changes_between_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles of the current and archived dumps whose topic changed between
+    their first and latest revision."""
+    columns = ["source_file", "line_no", "line"]
+    lines = (tables.article_lines(spark, folder).select(*columns)
+             .unionByName(tables.archive_lines(spark, folder).select(*columns)))
+    return topics.topic_changes(clean_articles_detail(bronze_articles(spread_small_scan(lines))),
+                                supplied_model(spark, folder))

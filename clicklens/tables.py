@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CLICK_EDGES = "click_edges"
 ARTICLE_LINES = "article_lines"
+ARCHIVE_LINES = "archive_lines"
 WORD_VECTORS = "word_vectors"
 TOPIC_LABELS = "topic_labels"
 
@@ -30,6 +31,10 @@ def article_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ARTICLE_LINES)
 
 
+def archive_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, ARCHIVE_LINES)
+
+
 def word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, WORD_VECTORS)
 
