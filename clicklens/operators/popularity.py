@@ -198,7 +198,8 @@ def monthly_top_destinations(silver: DataFrame, k: int = 10) -> DataFrame:
 
 def reciprocal_click_share(silver: DataFrame) -> DataFrame:
     """Per month: total valid clicks, clicks on edges whose reverse edge also
-    has positive clicks that month, and their share.
+    has positive clicks that month, and their share. A page that links to
+    itself is its own reverse edge.
 
     Edges are summed per ``(month, a, b)`` first; the reverse lookup is an
     equi-join of that table with itself on swapped ids, one row to one row.

@@ -84,8 +84,7 @@ def length_stats(classified: DataFrame) -> DataFrame:
            .agg(F.sum(c).alias("article_count"),
                 F.sum(F.col("length").cast("long") * c).alias("_total"),
                 F.min("length").alias("min_length"), F.max("length").alias("max_length")))
-    rounded = F.floor((F.col("_total") * 200 + F.col("article_count"))
-                      / (F.col("article_count") * 2)).cast("double") / 100
+    rounded = F.expr("(_total * 200 + article_count) div (article_count * 2)").cast("double") / 100
     return agg.select("topic", F.col("article_count").cast("long"), rounded.alias("avg_length"),
                       F.col("min_length").cast("int"), F.col("max_length").cast("int"))
 
