@@ -10,21 +10,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from clicklens.llm.flat_text import LOWER, flat_bytes, map_texts, mix, span_hashes, text_blocks, word_spans
+from clicklens.llm.flat_text import LOWER, flat_bytes, map_texts, sorted_groups, span_hashes, text_blocks, word_spans
 from clicklens.llm.links import stored
 
 ORDER = 5
-#: The model has at most this many nodes, whatever the corpus; where two nodes
-#: meet in one slot the more frequent one stays.
-SLOT_BITS = 22
+#: Grams whose contexts are worked out together.
+GROUP_GRAMS = 50_000
+#: Text that looks up its distinct grams together: the more, the fewer repeat.
+LOOKUP_BYTES = 32 << 20
 #: At most this many frequent words go to every task; the others are joined.
 FREQUENT_WORDS = 1 << 20
 
@@ -67,120 +69,117 @@ def code_length(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def _summed(key: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     distinct, back = np.unique(key, return_inverse=True)
-    return distinct, *(np.bincount(back, v, len(distinct)) for v in values)
+    return distinct, *(np.bincount(back, v, len(distinct)).astype(np.float64, copy=False) for v in values)
 
 
-def _node_rows(depth: int, key: np.ndarray, zeros: np.ndarray, ones: np.ndarray,
-               deeper: np.ndarray | None) -> tuple[pd.DataFrame, np.ndarray]:
-    """The nodes' estimates and weights, and their weighted log probability."""
+def _estimates(zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """The nodes' chance of a one, their weight and weighted log probability."""
     own = code_length(zeros, ones)
-    if deeper is None:
-        mixed, weight = own, np.ones(len(own))
-    else:
-        mixed = np.logaddexp(own, deeper) - math.log(2)
-        weight = np.exp(own - math.log(2) - mixed)
-    spot = mix((key.astype(np.uint64) << np.uint64(3)) | np.uint64(depth))
-    return pd.DataFrame({
-        "slot": (spot & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int32),
-        "check": (spot >> np.uint64(33)).astype(np.int32), "one": ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32),
-        "weight": weight.astype(np.float32), "seen": zeros + ones}), mixed
-
-
-NODES = "slot int, check int, one float, weight float, seen double"
-
-
-class TreeModel(NamedTuple):
-    check: np.ndarray
-    one: np.ndarray
-    weight: np.ndarray
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of each gram's lowest byte after the others."""
-        byte, context = grams & np.uint64(255), grams >> np.uint64(8)
-        total = np.zeros(len(grams))
-        for bit in range(8):
-            node = (np.uint64(1) << np.uint64(bit)) | (byte >> np.uint64(8 - bit))
-            is_one = (byte >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            chance, left, last = np.zeros(len(grams)), np.ones(len(grams)), np.full(len(grams), 0.5)
-            for depth in range(ORDER + 1):
-                seen = context & np.uint64((1 << 8 * depth) - 1)
-                spot = mix(((seen << np.uint64(8) | node) << np.uint64(3)) | np.uint64(depth))
-                slot = (spot & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-                found = self.check[slot] == (spot >> np.uint64(33)).astype(np.int32)
-                last = np.where(found, self.one[slot], last)
-                weight = np.where(found, self.weight[slot], 0.0)
-                chance += left * weight * last
-                left *= 1 - weight
-            # A context that the corpus lacks has no say: the last known one stands for it.
-            chance += left * last
-            total += np.log10(np.where(is_one, chance, 1 - chance))
-        return total
+    mixed = own if deeper is None else np.logaddexp(own, deeper) - math.log(2)
+    weight = np.ones(len(own)) if deeper is None else np.exp(own - math.log(2) - mixed)
+    return (ones + 0.5) / (zeros + ones + 1), weight, mixed
 
 
-class GramScores:
-    """Scores of the grams that a worker has met, so that a common one is
-    worked out once and not in every block of text."""
+def _nodes(grams: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram's node for one bit of its last byte, below the whole context,
+    and whether that bit is a one."""
+    byte = grams & 255
+    return (grams >> 8 << 8) | (1 << bit) | (byte >> (8 - bit)), (byte >> (7 - bit)) & 1
 
-    KEEP = 3_000_000
 
-    def __init__(self, model: TreeModel):
-        self.model, self.grams, self.scores = model, np.zeros(0, np.uint64), np.zeros(0)
+def _cut(nodes: np.ndarray, depth: int) -> np.ndarray:
+    """The same nodes below the last ``depth`` bytes of their context."""
+    return nodes & ((1 << 8 * (depth + 1)) - 1)
 
-    def of(self, grams: np.ndarray) -> np.ndarray:
-        distinct, back = np.unique(grams, return_inverse=True)
-        if len(self.grams) > self.KEEP:
-            self.__init__(self.model)
-        spot = np.searchsorted(self.grams, distinct)
-        new = np.ones(len(distinct), bool)
-        inside = spot < len(self.grams)
-        new[inside] = self.grams[spot[inside]] != distinct[inside]
-        self.scores = np.insert(self.scores, spot[new], self.model.log10(distinct[new]))
-        self.grams = np.insert(self.grams, spot[new], distinct[new])
-        return self.scores[np.searchsorted(self.grams, distinct)][back]
 
-
-def learn_tree(docs: DataFrame, text: str = "text") -> TreeModel:
-    """The model of all texts; null texts count as empty."""
+def _deep_chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of every asked gram, what the contexts of two and more bytes say of its
+    eight bits, NaN where the corpus lacks them; and the sums that the shorter
+    contexts need, with ``top`` as their node."""
+    for table in sorted_groups(batches, "last_two", GROUP_GRAMS):
+        gram, n = table["gram"].to_numpy(), table["n"].to_numpy().astype(np.float64)
+        asked, known = gram[table["asked"].to_numpy()], n > 0
+        gram, n = gram[known], n[known]
+        deep, tops = np.zeros((len(asked), 8)), []
+        for bit in range(8):
+            key, is_one = _nodes(gram, bit)
+            key, zeros, ones = _summed(key, n * (1 - is_one), n * is_one)
+            levels, deeper = [], None
+            for depth in range(ORDER, 1, -1):
+                if depth < ORDER:
+                    key, zeros, ones, deeper = _summed(_cut(key, depth), zeros, ones, mixed)
+                one, weight, mixed = _estimates(zeros, ones, deeper)
+                levels.append((depth, key, one, weight))
+            tops.append(_summed(_cut(key, 1), zeros, ones, mixed))
+            wanted, _ = _nodes(asked, bit)
+            chance, left, last = np.zeros(len(asked)), np.ones(len(asked)), np.full(len(asked), np.nan)
+            for depth, key, one, weight in reversed(levels if len(gram) else []):
+                want = _cut(wanted, depth)
+                place = np.minimum(np.searchsorted(key, want), len(key) - 1)
+                found = key[place] == want
+                last = np.where(found, one[place], last)
+                share = np.where(found, weight[place], 0.0)
+                chance += left * share * last
+                left *= 1 - share
+            # A context that the corpus lacks has no say: the last known one stands for it.
+            deep[:, bit] = chance + left * last
+        top, zeros, ones, mixed = (np.concatenate(c) for c in zip(*tops, strict=True))
+        for size, columns in ((len(asked), (asked, deep, np.full(len(asked), -1), *np.zeros((3, len(asked))))),
+                              (len(top), (np.zeros(len(top), np.int64), np.zeros((len(top), 0)), top, zeros, ones, mixed))):
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(size + 1) * columns[1].shape[1], pa.int32()),
+                                             pa.array(columns[1].ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0]), lists, *map(pa.array, columns[2:])],
+                                             ["gram", "deep", "top", "zeros", "ones", "mixed"])
+
+
+def gram_scores(learn_from: DataFrame, asked: DataFrame, text: str = "text") -> DataFrame:
+    """``(gram, score)``: log10 probability of the last byte of every distinct
+    asked ``gram`` after the others, under the model of all texts.
+
+    Asked grams meet the corpus grams that end in the same context, so every
+    context of the corpus counts and none has to fit in a table of fixed size.
+    Null texts count as empty.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
             grams, n = np.unique(byte_grams(block.column(text))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], ["gram", "n"])
 
-    grams = docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-    def subtree(rows: pd.DataFrame) -> pd.DataFrame:
-        """All contexts that end in the same two bytes, deepest first."""
-        gram, n = rows["gram"].to_numpy(), rows["n"].to_numpy(np.float64)
-        byte, context = gram & 255, gram >> 8
-        bits = np.arange(8)[:, None]
-        key = ((context << 8)[None] | (1 << bits) | (byte[None] >> (8 - bits))).ravel()
-        one = ((byte[None] >> (7 - bits)) & 1).ravel() * np.tile(n, 8)
-        key, every, ones = _summed(key, np.tile(n, 8), one)
-        zeros, deeper, out = every - ones, None, []
-        for depth in range(ORDER, 1, -1):
-            if depth < ORDER:
-                key, zeros, ones, deeper = _summed((key >> 8 & (1 << 8 * depth) - 1) << 8 | key & 255, zeros, ones, mixed)
-            found, mixed = _node_rows(depth, key, zeros, ones, deeper)
-            out.append(found.assign(top=-1, zeros=0.0, ones=0.0, mixed=0.0))
-        out.append(pd.DataFrame({"slot": 0, "check": 0, "one": 0.0, "weight": 0.0, "seen": 0.0, "top": key & 0xFFFF,
-                                 "zeros": zeros, "ones": ones, "mixed": mixed}))
-        return pd.concat(out)
-
-    nodes = stored(grams.groupBy(F.shiftright("gram", 8).bitwiseAND(0xFFFF).alias("last_two"))
-                   .applyInPandas(subtree, NODES + ", top long, zeros double, ones double, mixed double"), "context-nodes")
-    # One and no byte of context: at most 65,536 nodes.
-    key, zeros, ones, deeper = (np.array(c) for c in zip(*nodes.where("top >= 0").groupBy("top").agg(
-        F.sum("zeros"), F.sum("ones"), F.sum("mixed")).collect() or [(1, 0.0, 0.0, 0.0)], strict=True))
-    last, mixed = _node_rows(1, key, zeros, ones, deeper)
-    first, _ = _node_rows(0, *_summed(key & 255, zeros, ones, mixed))
-    table = (nodes.where("top < 0").groupBy("slot").agg(F.max_by(F.struct("check", "one", "weight"), "seen").alias("node"))
-             .select("slot", "node.*").toArrow())
-    size = 1 << SLOT_BITS
-    model = TreeModel(np.full(size, -1, np.int32), np.zeros(size, np.float32), np.zeros(size, np.float32))
-    for part in (table, last, first):
-        for name, column in zip(("check", "one", "weight"), model, strict=True):
-            column[np.asarray(part["slot"])] = np.asarray(part[name])
-    return model
+    counted = learn_from.select(text).mapInArrow(count, "gram long, n long").withColumn("asked", F.lit(False))
+    grams = (counted.unionAll(asked.select("gram", F.lit(0).cast("long"), F.lit(True)))
+             .groupBy("gram").agg(F.sum("n").alias("n"), F.max("asked").alias("asked"))
+             .withColumn("last_two", F.shiftright("gram", 8).bitwiseAND(0xFFFF)))
+    chances = stored(grams.repartition("last_two").sortWithinPartitions("last_two").mapInArrow(
+        _deep_chances, "gram long, deep array<double>, top long, zeros double, ones double, mixed double"), "gram-chances")
+
+    # One and no byte of context: at most 65,536 nodes, whatever the corpus.
+    tops = chances.where("top >= 0").groupBy("top").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "mixed"))).toArrow()
+    last = _summed(*(tops[c].to_numpy() for c in ("top", "zeros", "ones", "mixed")))
+    one, weight, mixed = _estimates(*last[1:])
+    first = _summed(_cut(last[0], 0), *last[1:3], mixed)
+    shallow = np.zeros((2, 2, 1 << 16))  # chance and weight; a weight of 0 stands for no node
+    shallow[1][:, last[0]] = one, weight
+    shallow[0][:, first[0]] = _estimates(*first[1:])[:2]
+    shipped = learn_from.sparkSession.sparkContext.broadcast(shallow)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gram = batch.column("gram").to_numpy()
+            deep = batch.column("deep").flatten().to_numpy().reshape(-1, 8)
+            total = np.zeros(len(gram))
+            for bit in range(8):
+                node, is_one = _nodes(gram, bit)
+                chance, left, final = np.zeros(len(gram)), np.ones(len(gram)), np.full(len(gram), 0.5)
+                for depth in (0, 1):
+                    one, weight = shipped.value[depth][:, _cut(node, depth)]
+                    final = np.where(weight > 0, one, final)
+                    chance += left * weight * final
+                    left *= 1 - weight
+                chance += left * np.where(np.isnan(deep[:, bit]), final, deep[:, bit])
+                total += np.log10(np.where(is_one == 1, chance, 1 - chance))
+            yield pa.RecordBatch.from_arrays([batch.column("gram"), pa.array(total)], ["gram", "score"])
+
+    return chances.where("top < 0").select("gram", "deep").mapInArrow(finish, "gram long, score double")
 
 
 def _known_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -211,7 +210,26 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, key: str = "doc_id", tex
     Repeated rows are scored each; ``key`` and ``text`` alone are read.
     """
     sc = docs.sparkSession.sparkContext
-    tree = sc.broadcast(learn_tree(learn_from, text))
+    source = (docs.select(F.col(key).alias("id"), F.col(text).alias("_text"))
+              .withColumn("row", F.monotonically_increasing_id()))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows with the number of their block; its first row has its grams."""
+        first = TaskContext.get().partitionId() << 33
+        for number, block in enumerate(text_blocks(batches, "_text", LOOKUP_BYTES), first):
+            grams = np.unique(np.concatenate([np.unique(byte_grams(part.column("_text"))[0])
+                                              for part in text_blocks([block], "_text")])).astype(np.int64)
+            ends = np.full(len(block) + 1, len(grams), np.int32)
+            ends[0] = 0
+            yield pa.RecordBatch.from_arrays(
+                [*block.columns, pa.array(np.full(len(block), number)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(grams))], [*block.schema.names, "block", "grams"])
+
+    rows = stored(source.mapInArrow(blocks, StructType([*source.schema.fields, *StructType.fromDDL(
+        "block long, grams array<long>").fields])), "text-blocks")
+    asked = rows.select("block", F.explode("grams").alias("gram"))
+    looked_up = (asked.join(gram_scores(learn_from, asked, text), "gram")
+                 .select(F.col("block").alias("for_block"), "gram", "score"))
     counts = stored(word_counts(learn_from, text), "word-counts")
     ends = learn_from.count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -224,13 +242,18 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, key: str = "doc_id", tex
     common = counts.where(F.col("n") >= floor).toArrow().sort_by("word")
     frequent = sc.broadcast((common["word"].to_numpy(), common["n"].to_numpy()))
 
-    met: list[GramScores] = []  # filled by each task
+    out = StructType([*rows.select("id", "row").schema.fields, *StructType.fromDDL(
+        "score double, n_bytes long, n_words long, found long, logs double, rare array<long>").fields])
 
-    def score(texts: pa.Array) -> list:
-        if not met:
-            met.append(GramScores(tree.value))
+    def score(block: pa.Table, scores: pa.Table) -> pa.Table:
+        scores = scores.sort_by("gram")
+        names, found = scores["gram"].to_numpy(), scores["score"].to_numpy()
+        return pa.Table.from_batches([score_part(part, names, found) for part in text_blocks(block.to_batches(), "_text")])
+
+    def score_part(part: pa.RecordBatch, known_grams: np.ndarray, gram_logs: np.ndarray) -> pa.RecordBatch:
+        texts = part.column("_text")
         grams, at = byte_grams(texts)
-        scores = np.add.reduceat(met[0].of(grams), at[:-1]) if len(texts) else []
+        scores = np.add.reduceat(gram_logs[np.searchsorted(known_grams, grams.astype(np.int64))], at[:-1])
         word, of = _known_words(texts)
         names, n = frequent.value
         place = np.minimum(np.searchsorted(names, word), max(len(names) - 1, 0))
@@ -239,13 +262,14 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, key: str = "doc_id", tex
         logs[:-1][known] = np.log10(n[place[known]] + 1)
         sums = np.concatenate([[0], np.cumsum(logs)])[of]
         found = np.concatenate([[0], np.cumsum(known)])[of]
-        return [scores, np.diff(at), np.diff(of), np.diff(found), np.diff(sums),
-                [word[a:b][~known[a:b]] for a, b in zip(of[:-1], of[1:], strict=True)]]
-
-    scored = stored(map_texts(
-        docs.select(F.col(key).alias("id"), F.col(text).alias("_text")).withColumn("row", F.monotonically_increasing_id()),
-        "_text", "score double, n_bytes long, n_words long, found long, logs double, rare array<long>", score,
-        keep_text=False), "text-scores")
+        columns = [scores, np.diff(at), np.diff(of), np.diff(found), np.diff(sums),
+                   [word[a:b][~known[a:b]] for a, b in zip(of[:-1], of[1:], strict=True)]]
+        return pa.RecordBatch.from_arrays(
+            [part.column("id"), part.column("row"),
+             *(pa.array(c, to_arrow_type(f.dataType)) for c, f in zip(columns, out.fields[2:], strict=True))], out.names)
+
+    scored = stored(rows.select("id", "row", "_text", "block").groupBy("block").cogroup(looked_up.groupBy("for_block"))
+                    .applyInArrow(score, out), "text-scores")
     rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
     tokens = F.col("n_words") + 1

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from clicklens.llm.context_tree import byte_grams, learn_tree, score_texts
+from clicklens.llm.context_tree import byte_grams, code_length, gram_scores, score_texts
 from clicklens.llm.language_id import identify, train
 from clicklens.llm.packing import BestFit, cut_lengths, pack_documents
 from clicklens.llm.piece_codec import encode_and_decode, segment
@@ -161,10 +161,11 @@ def test_pieces_decode_to_the_text(docs, texts):
 
 
 def test_context_tree_gives_probabilities_and_learns(spark, docs, texts):
-    model = learn_tree(docs)
-    context = byte_grams(pa.array(["mira va"]))[0][3:6] & ~np.uint64(255)
+    context = (byte_grams(pa.array(["mira va"]))[0][3:6] & ~np.uint64(255)).tolist()
+    asked = spark.createDataFrame([(c | byte,) for c in context for byte in range(256)], "gram long")
+    scores = {r.gram: r.score for r in gram_scores(docs, asked).collect()}
     for c in context:  # over all next bytes the chances add up to one
-        assert (10 ** model.log10(c | np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1, abs=1e-4)
+        assert sum(10 ** scores[c | byte] for byte in range(256)) == pytest.approx(1, abs=1e-4)
     got = {r.doc_id: r for r in score_texts(docs, docs).collect()}
     assert len(got) == len(texts) and got[6].bits_per_byte < 3 and got[0].score == got[1].score
     known = Counter(w for t in texts for w in WORD.findall((t or "").replace("T", "t")))
@@ -174,6 +175,48 @@ def test_context_tree_gives_probabilities_and_learns(spark, docs, texts):
     assert score_texts(docs, empty(docs)).count() == len(texts)
 
 
+def test_every_context_of_the_corpus_counts(spark):
+    """Half a million contexts, all of them rare, against a plain tree."""
+    rng = random.Random(8)
+    learned = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(15_000))
+    tried = [learned[500:560], learned[9_000:9_040] + "?", "", None]
+
+    def bits(text):
+        padded = b"\0" * 5 + text.encode() + b"\0"
+        for i in range(5, len(padded)):
+            for bit in range(8):
+                node = 1 << bit | padded[i] >> 8 - bit
+                yield [(padded[i - depth:i], node) for depth in range(6)], padded[i] >> 7 - bit & 1
+
+    counts = {}
+    for path, one in bits(learned):
+        for node in path:
+            counts.setdefault(node, [0, 0])[one] += 1
+    names = sorted(counts, key=lambda node: -len(node[0]))
+    own = dict(zip(names, code_length(*np.array([counts[n] for n in names], float).T), strict=True))
+    below, weight = Counter(), {}
+    for context, node in names:
+        mixed = own[context, node]
+        if len(context) < 5:
+            mixed = np.logaddexp(mixed, below[context, node]) - np.log(2)
+        weight[context, node] = np.exp(own[context, node] - np.log(2) - mixed) if len(context) < 5 else 1
+        if context:
+            below[context[1:], node] += mixed
+    docs = spark.createDataFrame(list(enumerate(tried)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, spark.createDataFrame([(learned,)], "text string")).collect()}
+    for i, text in enumerate(tried):
+        want = 0
+        for path, one in bits(text or ""):
+            chance, left, last = 0, 1, 0.5
+            for node in path:
+                if node in counts:
+                    last = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+                    chance, left = chance + left * weight[node] * last, left * (1 - weight[node])
+            chance += left * last
+            want += np.log10(chance if one else 1 - chance)
+        assert got[i] == pytest.approx(want, rel=1e-6)
+
+
 def test_languages_are_told_apart_and_letterless_texts_rejected(spark):
     rng = random.Random(1)
     sounds = {"aa": ["lom", "mir", "tan"], "bb": ["šek", "öru", "wix"]}
