@@ -90,11 +90,12 @@ def train(rows: DataFrame, per_language: int = 600, dimensions: int = 16, epochs
     languages = tuple(sorted(set(labels)))
     if not languages:
         return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0), 1.0)
-    docs = []
-    for label, buckets, counts in zip(labels, got.column("buckets"), got.column("counts"), strict=True):
+    learn, check = [], []
+    for n, label, buckets, counts in zip(got.column("_n").to_pylist(), labels, got.column("buckets"),
+                                         got.column("counts"), strict=True):
         seen = counts.values.to_numpy().astype(np.float32)
-        docs.append((buckets.values.to_numpy(), seen / max(seen.sum(), 1), languages.index(label)))
-    learn, check = [d for i, d in enumerate(docs) if i % 5], docs[::5]
+        # Split within each language, from its second row on, so that none is left without rows to learn from.
+        (check if n % 5 == 2 else learn).append((buckets.values.to_numpy(), seen / max(seen.sum(), 1), languages.index(label)))
     random = np.random.default_rng(seed)
     embed = random.normal(0, 0.1, (1 << BUCKET_BITS, dimensions)).astype(np.float32)
     weight = random.normal(0, 0.1, (dimensions, len(languages))).astype(np.float32)
@@ -114,6 +115,8 @@ def train(rows: DataFrame, per_language: int = 600, dimensions: int = 16, epochs
         # Each n-gram holds a small share of a text; scaled up so that rare ones learn too.
         embed[buckets] -= pace * np.outer(np.minimum(50 * share, 1), back)
     table = embed @ weight
+    if not check:
+        return LanguageModel(languages, table, bias, 1.0)
     raw = np.array([share @ table[buckets] + bias for buckets, share, _ in check])
     right = (np.arange(len(check)), [d[2] for d in check])
     tried = np.geomspace(0.05, 50, 60)

@@ -230,3 +230,15 @@ def test_languages_are_told_apart_and_letterless_texts_rejected(spark):
     assert {(r.lang_pred, r.score, r.rejected) for r in identify(odd, model).collect()} == {("und", 0.0, True)}
     nothing = train(known.where(F.lit(False)))
     assert {r.lang_pred for r in identify(known, nothing).collect()} == {"und"}
+
+
+def test_each_of_five_equally_filled_languages_is_learned(spark):
+    rng = random.Random(2)
+    sounds = {"aa": ["lom", "mir"], "bb": ["šek", "öru"], "cc": ["wix", "quz"], "dd": ["hyp", "jav"], "ee": ["ñeb", "gôd"]}
+    rows = [(i, " ".join(rng.choice(sounds[lang]) for _ in range(30)), lang)
+            for i, lang in enumerate(sorted(sounds) * 40)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify(known.where("doc_id >= 150"), train(known.where("doc_id < 150"))).collect()
+    assert len(got) == 50 and all(r.lang_pred == r.lang and not r.rejected for r in got)
+    few = train(known.where("doc_id < 5"))  # a row each: none to calibrate
+    assert few.languages == tuple(sorted(sounds)) and few.sharpness == 1
