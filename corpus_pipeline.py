@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm import jobs
 from clicklens.llm.language_id import identify
+from clicklens.llm.links import stored
 from clicklens.llm.repeated_passages import remove_repeated_passages
 from clicklens.llm.shingle_join import near_duplicate_groups
 from clicklens.session import scratch_path
@@ -25,10 +26,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the first, of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near duplicates: that with the smallest id.
+    Rows are told apart by a number of their own, as ids may repeat or lack."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows, key="_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+            .agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
