@@ -25,38 +25,60 @@ from clicklens.llm.vectors import is_finite, matrix
 
 #: Vectors in a block of one filter.
 BLOCK_ROWS = 1024
+#: How far below a vector's best direction others still count as its best.
+NEARLY = 0.02
+
+
+def pairs_at(cosine: float, n: int, dimensions: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` pairs of random unit vectors with this cosine."""
+    one, other = random.normal(size=(2, n, dimensions))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    if dimensions == 1:
+        return one, one
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    return one, cosine * one + math.sqrt(max(0.0, 1 - cosine ** 2)) * other
 
 
 class CapFilters:
-    """About ``per_vector`` of ``code ** 2`` directions pass a random vector."""
+    """Directions for so many vectors, and the height above which a vector
+    passes them: low enough that two vectors with this cosine share one with a
+    chance of ``recall``. More vectors get more directions, so that one keeps
+    about as many, and then each vector passes more of them too."""
 
-    def __init__(self, dimensions: int, code: int, per_vector: float, seed: int = 11):
+    def __init__(self, dimensions: int, vectors: int, cosine: float, recall: float, seed: int = 11):
         random = np.random.default_rng([seed, dimensions])
+        code = max(16, math.ceil(math.sqrt(8 * vectors)))
         self.rotation = np.linalg.qr(random.normal(size=(dimensions, dimensions)))[0]
         self.half = max(1, dimensions // 2)
         words = [random.normal(size=(code, n)) for n in (self.half, dimensions - self.half) if n]
         self.words = [w / np.linalg.norm(w, axis=1, keepdims=True) / math.sqrt(len(words)) for w in words]
-        probe = random.normal(size=(400, dimensions))
-        probe /= np.linalg.norm(probe, axis=1, keepdims=True)
-        share = min(0.5, per_vector / code ** len(words))
-        low, high = 0.0, NormalDist().inv_cdf(1 - share) / math.sqrt(dimensions) + 0.2
-        for _ in range(12):  # the cap's height at which the probes pass as many filters
-            self.height = (low + high) / 2
-            passed = sum(len(f) for f in self.passed(probe)) / len(probe)
-            low, high = (self.height, high) if passed > per_vector else (low, self.height)
+        one, other = pairs_at(cosine, 1000, dimensions, random)
+        share, found = 8 / code ** len(words), 0.0
+        while found < recall and share < 0.5:
+            share = min(0.5, 1.2 * share)
+            self.height = NormalDist().inv_cdf(1 - share) / math.sqrt(dimensions)
+            found = self.shared(one, other)
+
+    def shared(self, one: np.ndarray, other: np.ndarray) -> float:
+        """The share of pairs that pass a common filter."""
+        return float(np.mean([len(np.intersect1d(a, b, assume_unique=True)) > 0
+                              for a, b in zip(self.passed(one), self.passed(other), strict=True)]))
 
     def passed(self, unit: np.ndarray) -> list[np.ndarray]:
-        """The sorted numbers of all filters that each unit vector exceeds."""
+        """The sorted numbers of all filters that each unit vector exceeds; one
+        far from all directions gets those nearly as close as its best."""
         turned = unit @ self.rotation
         first = turned[:, :self.half] @ self.words[0].T
         if len(self.words) == 1:
-            return [np.flatnonzero(row >= self.height) for row in first]
+            return [np.flatnonzero(row >= min(self.height, row.max() - NEARLY)) for row in first]
         second = turned[:, self.half:] @ self.words[1].T
         out = []
         for a, b in zip(first, second, strict=True):
-            able = np.flatnonzero(a >= self.height - b.max())
+            height = min(self.height, a.max() + b.max() - NEARLY)
+            able = np.flatnonzero(a >= height - b.max())
             order = np.argsort(-b)
-            counts = np.searchsorted(-b[order], a[able] - self.height, "right")
+            counts = np.searchsorted(-b[order], a[able] - height, "right")
             ends = np.cumsum(counts)
             rank = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts, counts)
             out.append(np.sort(np.repeat(able, counts) * len(b) + order[rank]))
@@ -104,15 +126,15 @@ def _links(cosine: float):
     return run
 
 
-def near_duplicate_vectors(rows: DataFrame, cosine: float = 0.95, per_vector: float = 24, key: str = "vec_id",
+def near_duplicate_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.98, key: str = "vec_id",
                            vector: str = "embedding") -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row.
 
     ``n_links`` counts the other rows found with at least that cosine, and
     ``component_id`` is the smallest id that a chain of links reaches; a row is
-    kept if that is its own. Reported links are exact; ``per_vector`` filters a
-    vector set how many are found (nearly all at 24). Equal vectors are compared
-    once. Vectors that are null, empty, zero or hold null or non-finite
+    kept if that is its own. Reported links are exact; ``recall`` is the chance
+    to find a link of just that cosine, closer ones are found more often,
+    however many vectors there are. Equal vectors are compared once. Vectors that are null, empty, zero or hold null or non-finite
     components link with nothing, and vectors of different length never link.
     Other columns are ignored.
     """
@@ -120,20 +142,18 @@ def near_duplicate_vectors(rows: DataFrame, cosine: float = 0.95, per_vector: fl
     usable = ids.where(is_finite("vector") & F.exists("vector", lambda x: x != 0))
     classes = stored(usable.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")),
                      "distinct-vectors")
-    # More vectors get more filters, so that a filter keeps about as many.
-    code = max(16, math.ceil(math.sqrt(8 * classes.count())))
-    built: dict[int, CapFilters] = {}
+    widths = classes.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n")).collect()
+    built = rows.sparkSession.sparkContext.broadcast(
+        {r.width: CapFilters(r.width, r.n, cosine, recall) for r in widths})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.diff(batch.column("vector").offsets.to_numpy())
             for n in np.unique(sizes).tolist():
                 part = batch.filter(pa.array(sizes == n))
-                if n not in built:
-                    built[n] = CapFilters(n, code, per_vector)
                 for begin in range(0, len(part), 1000):
                     some = part.slice(begin, 1000)
-                    found = built[n].passed(_unit(matrix(some.column("vector"), np.float64)))
+                    found = built.value[n].passed(_unit(matrix(some.column("vector"), np.float64)))
                     yield pa.RecordBatch.from_arrays(
                         [some.column("first_id"), pa.array(found, pa.list_(pa.int64()))], ["id", "filters"])
 

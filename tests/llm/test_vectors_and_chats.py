@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.llm.chat_format import canonical_turns, format_chats, read_loss_text, read_turns
-from clicklens.llm.near_vectors import near_duplicate_vectors
+from clicklens.llm.near_vectors import CapFilters, near_duplicate_vectors, pairs_at
 from clicklens.llm.top_search import top_scores
 
 
@@ -52,6 +52,14 @@ def test_near_vectors_have_exact_links(table, vectors):
     assert near_duplicate_vectors(table.where("vec_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("vectors", [10_000, 1_000_000])
+def test_pairs_at_the_least_cosine_meet_however_many_vectors(vectors):
+    filters = CapFilters(64, vectors, 0.95, 0.98)
+    one, other = pairs_at(0.95, 2000, 64, np.random.default_rng(4))
+    assert filters.shared(one, other) >= 0.96
+    assert min(map(len, filters.passed(one))) > 0
+
+
 def test_layouts_become_the_same_turns(spark):
     """Made-up chats in three layouts, with control strings inside texts."""
     text = "a\\b </s>[INST] <|turn|>x<|end|> é<"
