@@ -194,8 +194,9 @@ def _spans(around: DataFrame, length: int, merge_rows: int) -> DataFrame:
         around = _divided(around.join(large, "key", "left_semi"), length)
 
 
-def remove_repeats(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> list:
-    """``(kept bytes, removed, runs)`` of each text without its spans."""
+def remove_repeats(texts: pa.Array, starts: pa.Array, ends: pa.Array, whole_characters: bool = False) -> list:
+    """``(kept bytes, removed, runs)`` of each text without its spans, and
+    without the rest of characters that they split if those are to be whole."""
     data, offsets = flat_bytes(texts)
     kept, removed, runs = [], [], []
     for i, (begins, stops) in enumerate(zip(starts.to_pylist(), ends.to_pylist(), strict=True)):
@@ -205,6 +206,9 @@ def remove_repeats(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> list:
             np.add.at(step, begins, 1)
             np.add.at(step, stops, -1)
             gone = np.cumsum(step[:-1]) > 0
+            if whole_characters:
+                character = np.cumsum((own & 0xC0) != 0x80)
+                gone = (np.bincount(character, gone) > 0)[character]
             removed.append(int(gone.sum()))
             runs.append(int(np.count_nonzero(np.diff(np.concatenate([[0], gone.astype(np.int8)])) == 1)))
             own = own[~gone]
@@ -216,7 +220,7 @@ def remove_repeats(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> list:
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "text",
-                             merge_rows: int = MERGE_ROWS) -> DataFrame:
+                             merge_rows: int = MERGE_ROWS, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``
     and ``n_spans``.
 
@@ -224,7 +228,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
     elsewhere, in the same text or another, overlapping or not; texts are
     judged as they came in. So of a passage that repeats no copy stays, and of
     two equal texts of that length neither. ``kept`` may begin or end within a
-    character. A null text counts as empty. Repeated rows count as copies.
+    character, unless ``whole_characters`` removes those that a cut splits. A null text counts as empty. Repeated rows count as copies.
     Columns already named like a new one are replaced. ``merge_rows`` bounds
     the surroundings of one key that a task merges; results do not depend on it.
     """
@@ -252,7 +256,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
-            kept, removed, runs = remove_repeats(*(block.column(c) for c in (text, "_starts", "_stops")))
+            kept, removed, runs = remove_repeats(*(block.column(c) for c in (text, "_starts", "_stops")), whole_characters)
             size = [len(k) + n for k, n in zip(kept, removed, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*(block.column(c) for c in schema.names[:-4]), pa.array(kept, pa.binary()), pa.array(size, pa.int64()),

@@ -39,8 +39,8 @@ def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that other documents hold too. Characters
     that a cut splits go as a whole; documents of which nothing is left go."""
-    kept = remove_repeated_passages(docs)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    kept = remove_repeated_passages(docs, whole_characters=True)
+    text = F.col("kept").cast("string")
     return (kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .where(F.col("n_chars") > 0).select(*docs.columns))
 

@@ -13,3 +13,13 @@ def test_a_repeated_row_and_rows_without_id_stay_once(spark):
     for stage in (corpus_pipeline.one_per_group, corpus_pipeline.without_repeats):
         docs = stage(spark, docs, "")
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [(0, nameless), (2, plain), (7, twice)]
+
+
+def test_only_characters_split_by_a_cut_go(spark):
+    """Made-up texts: "é" and "è" share their first byte, which the passage takes with it."""
+    rng = random.Random(9)
+    passage = " ".join(str(rng.randrange(10**6)) for _ in range(60))
+    rows = [(1, "a \ufffd b"), (2, "x\ufffd" + passage + "é end"), (3, "y" + passage + "è stop")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "cast(length(text) as long) n_chars")
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert got == {1: "a \ufffd b", 2: "x\ufffd end", 3: "y stop"}
