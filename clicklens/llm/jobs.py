@@ -13,6 +13,7 @@ from clicklens.llm.language_id import LanguageModel, identify, train
 from clicklens.llm.near_vectors import near_duplicate_vectors
 from clicklens.llm.packing import pack_documents
 from clicklens.llm.piece_codec import encode_and_decode
+from clicklens.llm.quality_rules import judged
 from clicklens.llm.repeated_passages import remove_repeated_passages
 from clicklens.llm.shingle_join import near_duplicate_groups
 from clicklens.llm.token_counts import count_tokens
@@ -101,3 +102,10 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return (score_texts(docs, docs.where(fold(7) != 2))
             .withColumn("held_out", fold(7) == 2))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document's text, and whether it is worth keeping."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
+    return judged(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                               "base_failed", "kept", "strays")
