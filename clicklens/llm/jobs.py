@@ -16,6 +16,7 @@ from clicklens.llm.piece_codec import encode_and_decode
 from clicklens.llm.quality_rules import judged
 from clicklens.llm.repeated_passages import remove_repeated_passages
 from clicklens.llm.shingle_join import near_duplicate_groups
+from clicklens.llm.token_alignment import align_texts, link_counts
 from clicklens.llm.token_counts import count_tokens
 from clicklens.llm.token_ids import read_definition
 from clicklens.llm.top_search import top_scores
@@ -109,3 +110,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
     return judged(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                "base_failed", "kept", "strays")
+
+
+def aligned_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a SentencePiece model
+    correspond in every document."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        aligned = align_texts(read_table(spark, folder, "documents").select("doc_id", "text"),
+                              read_definition(tokenizer_dir, TOKENIZER), f.read())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return link_counts(aligned.withColumn("groups", digest)).withColumnRenamed("groups", "groups_sha256")
