@@ -32,6 +32,8 @@ from clicklens.llm.token_ids import TokenIds
 
 #: Steps of one piece of the merge.
 WORK = 128
+#: Bytes of text aligned together; a task's memory follows it.
+BLOCK_BYTES = 2 << 20
 
 
 def split_merge(a: np.ndarray, b: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -210,7 +212,8 @@ def align_texts(docs: DataFrame, byte_definition: str, piece_definition: bytes,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = ByteIds.shared(files.value[0]), ModelPieces.shared(files.value[1])
-        for number, block in enumerate(text_blocks(batches, "_spaced"), TaskContext.get().partitionId() << 33):
+        first = TaskContext.get().partitionId() << 33
+        for number, block in enumerate(text_blocks(batches, "_spaced", BLOCK_BYTES), first):
             columns = align_block(block.column("_spaced"), left, right)
             columns.insert(5, pa.array(np.full(len(block), number)))
             yield pa.RecordBatch.from_arrays(
