@@ -17,18 +17,27 @@ from clicklens.operators.ranking import top_k, top_k_per_group
 from clicklens.session import shared_dir
 
 
+def page_counts(silver: DataFrame, side: str) -> DataFrame:
+    """Edge rows per ``(id, title)`` on one side of the edges: ``prev``
+    (sources) or ``curr`` (destinations)."""
+    if side not in ("prev", "curr"):
+        raise ValueError("side must be 'prev' or 'curr'")
+    return silver.groupBy(f"{side}_id", f"{side}_title").agg(F.count(F.lit(1)).alias(f"count_{side}_id"))
+
+
 def top_pages(silver: DataFrame, side: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent ``(id, title)`` pairs on one side of the edges.
 
-    ``side`` is ``prev`` (sources) or ``curr`` (destinations). Rows are
-    counted, not clicks, so this is out- or in-degree including repeated
-    edges; one id with two titles forms two groups. Ties go to the smaller id,
-    then title.
+    Rows are counted, not clicks, so this is out- or in-degree including
+    repeated edges; one id with two titles forms two groups. Ties go to the
+    smaller id, then title.
     """
-    if side not in ("prev", "curr"):
-        raise ValueError("side must be 'prev' or 'curr'")
+    return most_frequent(page_counts(silver, side), side, k)
+
+
+def most_frequent(counts: DataFrame, side: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest of ``page_counts``."""
     idc, title, cnt = f"{side}_id", f"{side}_title", f"count_{side}_id"
-    counts = silver.groupBy(idc, title).agg(F.count(F.lit(1)).alias(cnt))
     ranked = top_k(counts, k, [F.col(cnt).desc(), F.col(idc).asc(), F.col(title).asc()])
     return ranked.select("rank", idc, title, cnt)
 

@@ -72,20 +72,27 @@ class TopicModel:
         return expand_copies(self.classify(articles)).select("id", "topic")
 
 
+def length_sums(classified: DataFrame) -> DataFrame:
+    """Per topic: article rows, the sum of their lengths, and the shortest and
+    longest text. Such rows of several deliveries can be combined."""
+    c = F.col("copies")
+    return (classified.groupBy("topic")
+            .agg(F.sum(c).alias("article_count"),
+                 F.sum(F.col("length").cast("long") * c).alias("total_length"),
+                 F.min("length").alias("min_length"), F.max("length").alias("max_length")))
+
+
 def length_stats(classified: DataFrame) -> DataFrame:
     """Per topic: article rows, mean length rounded half up to 2 places, and
-    the shortest and longest text.
+    the shortest and longest text."""
+    return mean_lengths(length_sums(classified))
 
-    The mean is rounded with exact integer arithmetic on the length sum, so
-    no binary fraction can tip a half.
-    """
-    c = F.col("copies")
-    agg = (classified.groupBy("topic")
-           .agg(F.sum(c).alias("article_count"),
-                F.sum(F.col("length").cast("long") * c).alias("_total"),
-                F.min("length").alias("min_length"), F.max("length").alias("max_length")))
-    rounded = F.expr("(_total * 200 + article_count) div (article_count * 2)").cast("double") / 100
-    return agg.select("topic", F.col("article_count").cast("long"), rounded.alias("avg_length"),
+
+def mean_lengths(sums: DataFrame) -> DataFrame:
+    """``length_sums`` as a report. The mean is rounded with exact integer
+    arithmetic on the length sum, so no binary fraction can tip a half."""
+    rounded = F.expr("(total_length * 200 + article_count) div (article_count * 2)").cast("double") / 100
+    return sums.select("topic", F.col("article_count").cast("long"), rounded.alias("avg_length"),
                       F.col("min_length").cast("int"), F.col("max_length").cast("int"))
 
 

@@ -14,12 +14,12 @@ the log), and a restart resumes at the first file not yet logged.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicklens.plans.versions import VersionLog
 from clicklens.sources import files
 
 PART = "part"
@@ -34,20 +34,11 @@ class MergedTable:
         columns."""
         self.spark, self.root, self.key, self.winner = spark, root.rstrip("/"), key, winner
         self.part, self.columns = part, columns
+        self.log = VersionLog(spark, f"{self.root}/_log")
 
     # ---------------------------------------------------------------- log
-    def _log_dir(self) -> str:
-        return f"{self.root}/_log"
-
-    def _versions(self) -> list[int]:
-        return sorted(int(n.split(".")[0]) for n in files.list_names(self.spark, self._log_dir())
-                      if n.endswith(".json"))
-
     def state(self) -> dict:
-        versions = self._versions()
-        if not versions:
-            return {"version": 0, "parts": {}, "files": []}
-        return json.loads(files.read_text(self.spark, f"{self._log_dir()}/{versions[-1]:08d}.json"))
+        return self.log.latest() or {"version": 0, "parts": {}, "files": []}
 
     def merged_files(self) -> set[str]:
         return set(self.state()["files"])
@@ -95,9 +86,6 @@ class MergedTable:
                 if p in written:
                     parts[p] = f"{target}/{PART}={p}"
         batch.unpersist()
-        new_state = {"version": state["version"] + 1, "parts": parts,
-                     "files": sorted(set(state["files"]) | set(new_files))}
-        if not files.write_text_once(self.spark, f"{self._log_dir()}/{new_state['version']:08d}.json",
-                                     json.dumps(new_state)):
-            raise RuntimeError("another merge committed this version first")
+        self.log.commit({"version": state["version"] + 1, "parts": parts,
+                         "files": sorted(set(state["files"]) | set(new_files))})
         return True

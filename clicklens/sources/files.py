@@ -3,6 +3,9 @@ same code works on local disks, HDFS or object stores."""
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -36,10 +39,10 @@ def relative(spark: SparkSession, folder: str, path: str) -> str:
     return path.split(folder_path(spark, folder), 1)[-1]
 
 
-def list_data_files(spark: SparkSession, path: str) -> list[str]:
+def list_data_files(spark: SparkSession, path: str, before: datetime | None = None) -> list[str]:
     """Full paths of the visible data files under ``path``, recursively
     (below it, names starting with ``_`` or ``.`` are bookkeeping and
-    skipped)."""
+    skipped). With ``before``, an aware time, only files last written earlier."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -51,23 +54,32 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
         below = str(st.getPath()).split(base, 1)[-1]
         if any(name.startswith(("_", ".")) for name in below.split("/")):
             continue
+        if before is not None and st.getModificationTime() >= before.timestamp() * 1000:
+            continue
         out.append(str(st.getPath()))
     return sorted(out)
 
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text``; False (and nothing written) when it
-    already exists. Creating without overwrite is the commit point of the
-    merge logs."""
+    """Create ``path`` holding ``text``; False when it already exists. This is
+    the commit point of the version logs.
+
+    The text is written under another name and then renamed, so a stop never
+    leaves a half-written file at ``path``."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         return False
-    out = fs.create(p, False)
+    folder, name = path.rsplit("/", 1)
+    draft = _fs(spark, f"{folder}/.{name}.{uuid.uuid4().hex}.draft")[1]
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    if not fs.exists(p) and fs.rename(draft, p):
+        return True
+    fs.delete(draft, False)
+    return False
 
 
 def read_text(spark: SparkSession, path: str) -> str:
