@@ -5,9 +5,10 @@ constants state the same results in SQL."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklens import tables
-from clicklens.operators import cleaning, popularity, topics, words
+from clicklens.operators import cleaning, popularity, search_index, topics, words
 from clicklens.plans.layers import article_line_rows, bronze_clicks, silver_article_detail
 from clicklens.plans.output import write_table
 from clicklens.session import scratch_path
@@ -134,3 +135,34 @@ def requested_missing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Titles that readers click although no such page exists."""
     return popularity.requested_missing_pages(bronze_clicks(spark, folder),
                                               topics.latest_revisions(silver_article_detail(spark, folder)))
+
+
+SEARCH_ARTICLES_SQL = f"""
+WITH latest AS (
+  SELECT id, title, regexp_extract_all(text, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+') AS words FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY rev_id DESC NULLS LAST, source_file, line_no) AS r
+    FROM ({SILVER_ARTICLE_DETAIL_SQL}) a) x
+  WHERE r = 1),
+uses AS (
+  SELECT id, title, len(words) AS length, lower(word) AS word, count(*) AS uses
+  FROM latest, unnest(words) AS w(word) GROUP BY ALL),
+found AS (
+  SELECT DISTINCT topic AS phrase, u.*, count(*) OVER (PARTITION BY topic) AS articles
+  FROM (SELECT DISTINCT topic FROM topic_labels) t JOIN uses u ON u.word = lower(t.topic)),
+scored AS (
+  SELECT phrase, id, title, ln(1 + ((SELECT count(*) FROM latest) - articles + 0.5) / (articles + 0.5)) * 2.2 * uses
+    / (uses + 1.2 * (0.25 + 0.75 * length / (SELECT avg(len(words)) FROM latest))) AS score
+  FROM found)
+SELECT * FROM (
+  SELECT phrase, CAST(row_number() OVER (PARTITION BY phrase ORDER BY round(score, 12) DESC, id) AS INTEGER) AS rank,
+         id, title, score FROM scored) r
+WHERE rank <= 10
+"""
+
+
+def search_articles(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """The ten articles that match each topic label best, from an index of all
+    articles that is left in ``index`` for further phrases."""
+    index = index or scratch_path(spark, "search_index")
+    search_index.build_index(topics.latest_revisions(silver_article_detail(spark, folder)), index)
+    return search_index.search(spark, index, tables.topic_labels(spark, folder).select(F.col("topic").alias("phrase")))

@@ -3,7 +3,7 @@ the latest revision of every article, both merged delivery by delivery."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions.values import parse_count
@@ -36,10 +36,13 @@ def delivery_runs(rows: DataFrame, runs: int, file_col: str = "source_file",
     return [names[i:i + size] for i in range(0, len(names), size)]
 
 
+def clickstream_winner() -> list[Column]:
+    """Order of the rows of one edge and month; the first one counts."""
+    return [F.col("loaded_at").desc(), F.col("n").desc(), F.col("prev_title").asc(), F.col("curr_title").asc()]
+
+
 def clickstream_merge_table(spark: SparkSession, root: str) -> MergedTable:
-    winner = [F.col("loaded_at").desc(), F.col("n").desc(), F.col("prev_title").asc(),
-              F.col("curr_title").asc()]
-    return MergedTable(spark, root, CLICK_MERGE_KEY, winner, F.col("snapshot"), CLICK_MERGE_COLUMNS)
+    return MergedTable(spark, root, CLICK_MERGE_KEY, clickstream_winner(), F.col("snapshot"), CLICK_MERGE_COLUMNS)
 
 
 def merge_clickstream(spark: SparkSession, silver: DataFrame, root: str, runs: int = 3) -> DataFrame:
