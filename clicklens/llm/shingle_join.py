@@ -176,11 +176,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     step = -math.log(percent / 100) if percent < 100 else 1.0
     band = F.floor(F.log("n_shingles") / step)
     blocks = F.ceil(F.col("n") / TILE_ROWS).cast("int")
-    placed = (lowest.join(shared, "shingle")
-              .select("id", "shingle", blocks.alias("blocks"), F.explode(F.array(band, band + 1)).alias("band"))
-              .withColumn("part", F.explode(pairs_of_blocks(F.pmod(F.hash("id"), "blocks"), F.col("blocks"))))
-              .select("id", F.xxhash64("shingle", "band", "part").alias("tile")))
-    tiles = placed.join(firsts.select("id", "n_shingles", "signature"), "id")
+    placed = stored(
+        lowest.join(shared, "shingle")
+        .select("id", "shingle", blocks.alias("blocks"), F.explode(F.array(band, band + 1)).alias("band"))
+        .withColumn("part", F.explode(pairs_of_blocks(F.pmod(F.hash("id"), "blocks"), F.col("blocks"))))
+        .select("id", F.xxhash64("shingle", "band", "part").alias("tile")), "tile-members")
+    # Signatures travel only to tiles where sets meet that met in no other
+    # tile; equal lists of members are told by 128 bits.
+    lists = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"list{k}") for k in range(2)]
+    useful = (placed.groupBy("tile").agg(F.count("*").alias("n"), *lists).where("n > 1")
+              .groupBy("n", "list0", "list1").agg(F.min("tile").alias("tile")).select("tile"))
+    tiles = placed.join(useful, "tile").join(firsts.select("id", "n_shingles", "signature"), "id")
     maybe = (tiles.repartition("tile").sortWithinPartitions("tile")
              .mapInArrow(_tile_links(percent), "a long, b long").distinct())
     candidates = stored(components(stored(maybe, "candidate-links")), "candidate-groups")
