@@ -26,8 +26,8 @@ from clicklens.llm.flat_text import (LOWER, flat_bytes, map_texts, mix, ragged,
                                      word_spans)
 from clicklens.llm.links import components, stored
 
-#: Least bits of a signature; larger sets get as many bits as shingles, so
-#: that unrelated sets of any size differ in more bits than similar ones may.
+#: Least bits of a signature. Larger sets get four bits for each shingle in
+#: which similar sets may differ; unrelated sets then differ in twice as many.
 SIGNATURE_BITS = 512
 #: Sets in a block of one tile, and shingles in a block of one candidate group.
 TILE_ROWS, GROUP_SHINGLES = 4096, 2_000_000
@@ -58,10 +58,11 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return gram[new], np.searchsorted(owner[new], np.arange(len(sizes) + 1))
 
 
-def _signature(shingles: np.ndarray) -> bytes:
+def _signature(shingles: np.ndarray, percent: int) -> bytes:
     """Bit ``i`` is the parity of the shingles that hash to ``i``; so the bits
     in which two signatures differ are at most the shingles that do."""
-    width = max(SIGNATURE_BITS, 1 << (len(shingles) - 1).bit_length())
+    apart = 2 * len(shingles) * (100 - percent) // (100 + percent)
+    width = max(SIGNATURE_BITS, 1 << (4 * apart).bit_length())
     place = (shingles >> np.uint64(20)) & np.uint64(width - 1)
     return np.packbits((np.bincount(place.astype(np.int64), minlength=width) & 1).astype(np.uint8)).tobytes()
 
@@ -86,7 +87,7 @@ def _describe(words: int, percent: int):
         for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
             own = shingles[a:b]
             keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-            signatures.append(_signature(own) if b > a else None)
+            signatures.append(_signature(own, percent) if b > a else None)
             lowest.append(own[:b - a - _least_shared(b - a, percent) + 1].view(np.int64) if b > a else [])
         return [np.diff(at), keys, signatures, lowest]
     return run
@@ -169,8 +170,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     members = described.select("id", "n_shingles", "set_key").join(classes, "set_key", "left")
 
     # Tiles: a low shingle that several classes share, and a band of sizes.
-    firsts = described.join(classes, (described.set_key == classes.set_key) & (described.id == classes.first_id),
-                            "left_semi").dropDuplicates(["id"])
+    firsts = stored(described.join(classes, (described.set_key == classes.set_key) & (described.id == classes.first_id),
+                                   "left_semi").drop("set_key").dropDuplicates(["id"]), "shingle-representatives")
     lowest = firsts.select("id", "n_shingles", F.explode("lowest").alias("shingle"))
     shared = stored(lowest.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
     step = -math.log(percent / 100) if percent < 100 else 1.0

@@ -15,6 +15,11 @@ def test_a_repeated_row_and_rows_without_id_stay_once(spark):
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [(0, nameless), (2, plain), (7, twice)]
 
 
+def test_a_corpus_without_labels_stays_whole(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2, 3]
+
+
 def test_only_characters_split_by_a_cut_go(spark):
     """Made-up texts: "é" and "è" share their first byte, which the passage takes with it."""
     rng = random.Random(9)
