@@ -20,8 +20,12 @@ from clicklens.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language the model recognises; texts without a letter
-    and texts that resemble no language go."""
-    judged = identify(docs, jobs.learn_languages(docs))
+    and texts that resemble no language go. A corpus without language labels
+    teaches no language, so all its documents stay."""
+    model = jobs.learn_languages(docs)
+    if not model.languages:
+        return docs
+    judged = identify(docs, model)
     return judged.where(~F.col("rejected")).select(*docs.columns)
 
 
