@@ -12,20 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.operators import cleaning, long_tail, popularity, topics, transitions
 from clicklens.operators.words import health_check
-from clicklens.sources.articles import ingest_articles
+from clicklens.sources.articles import ingest_articles, read_article_dumps
 from clicklens.sources.clickstream import ingest_clickstream
 from clicklens.sources.parquet import write_parquet
 
 
-def full_refresh(spark: SparkSession, click_delivery_path: str, article_lines: DataFrame,
+def full_refresh(spark: SparkSession, click_delivery_path: str, article_dump_path: str,
                  word_vectors: DataFrame, topic_labels: DataFrame, output_root: str, n_files: int = 2,
                  delimiter: str = "\t", header: bool = True) -> DataFrame:
     """Run the batch and return ``(table, rows)`` for every written table.
 
     ``click_delivery_path`` holds the clickstream dumps, whose fields are
     separated by ``delimiter``, below a header line if ``header`` is set.
-    ``article_lines`` are raw dump lines ``(source_file, line_no, line, ...)``;
-    ``read_article_dumps`` reads them from files. Tables are written under
+    ``article_dump_path`` holds the JSON-lines article dumps. Tables are written under
     ``output_root``, bronze ones as ``n_files`` files.
     """
     root = output_root.rstrip("/")
@@ -36,7 +35,7 @@ def full_refresh(spark: SparkSession, click_delivery_path: str, article_lines: D
 
     bronze_clicks = ingest_clickstream(spark, click_delivery_path, path("bronze_clickstream"),
                                        n_files=n_files, mode="overwrite", delimiter=delimiter, header=header)
-    bronze_articles = ingest_articles(spark, article_lines, path("bronze_articles"),
+    bronze_articles = ingest_articles(spark, read_article_dumps(spark, article_dump_path), path("bronze_articles"),
                                       malformed_path=path("quarantine_article_lines"),
                                       n_files=n_files, mode="overwrite")
 

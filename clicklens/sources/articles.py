@@ -24,7 +24,7 @@ def read_article_dumps(spark: SparkSession, path: str) -> DataFrame:
     name of the file, ``line_no`` tells its lines apart without counting them
     and ``line`` is the text as it stands."""
     # Spark gives file names as they stand in a URL.
-    return (spark.read.option("lineSep", "\n").text(path)
+    return (spark.read.options(lineSep="\n", recursiveFileLookup="true").text(path)
             .select(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file"),
                     F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")))
 
