@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from clicklens.llm.context_tree import byte_grams, code_length, gram_scores, score_texts
 from clicklens.llm.language_id import identify, train
 from clicklens.llm.packing import BestFit, cut_lengths, pack_documents
-from clicklens.llm.piece_codec import encode_and_decode, segment
+from clicklens.llm.piece_codec import Neighbours, encode_and_decode, segment
 from clicklens.llm.repeated_passages import remove_repeated_passages
 from clicklens.llm.shingle_join import near_duplicate_groups
 from clicklens.llm.token_counts import count_tokens, read_cache
@@ -135,28 +135,32 @@ def test_repeated_passages_equal_a_count_of_all_windows(docs, texts, merge_rows)
     assert remove_repeated_passages(empty(docs)).count() == 0
 
 
-def test_segment_finds_the_best_total_score_as_a_stream():
+def test_segment_equals_joining_the_best_neighbours_as_a_stream():
+    """Made-up vocabularies, with ties and with pieces that no text reaches."""
     rng = random.Random(5)
-    scores = {"".join(rng.choice("abc") for _ in range(rng.randrange(1, 5))): -rng.random() * 9 for _ in range(40)}
-    for size in (0, 1, 7, 200):
-        text = "".join(rng.choice("abcd") for _ in range(size))
-        best = [0.0]
-        for end in range(1, size + 1):
-            best.append(max(best[start] + scores.get(text[start:end], -20 if start == end - 1 else -1e9)
-                            for start in range(max(0, end - 4), end)))
-        pieces = list(segment(text, scores, 4, -20))
-        assert "".join(pieces) == text
-        assert sum(scores.get(p, -20) for p in pieces) == pytest.approx(best[-1])
-
-
-def test_pieces_decode_to_the_text(docs, texts):
+    for _ in range(30):
+        scores = {"".join(rng.choice("abc") for _ in range(rng.randrange(2, 6))): -rng.randrange(30) for _ in range(40)}
+        neighbours = Neighbours(scores | dict.fromkeys("abc", 0))
+        for size in (0, 1, 7, 200):
+            text = "".join(rng.choice("abcd") for _ in range(size))
+            parts = list(text)
+            while joins := [(-scores[a + b], k) for k, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
+                at = min(joins)[1]
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            assert list(segment(text, neighbours)) == parts
+
+
+def test_pieces_are_the_models_own_and_decode_to_the_text(spark, docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as f:
         model = f.read()
     library = SentencePieceProcessor(model_proto=model)
     for r in encode_and_decode(docs, model).collect():
         assert r.decoded == (texts[r.doc_id] or "")
-        assert r.n_pieces == len(r.ids) and library.decode(r.ids) == r.decoded
+        assert r.n_pieces == len(r.ids) and r.ids == library.encode(r.decoded)
+    odd = ["     x          y", " " * 41 + "z", "\n\t <s> </s><unk> <0x0A>", "日本語のテキスト。" * 9, "aaaaab" * 30, "🙂🙂 ok\0"]
+    got = encode_and_decode(spark.createDataFrame([(t,) for t in odd], "text string"), model).collect()
+    assert {r.decoded: r.ids for r in got} == {t: library.encode(t) for t in odd}
     assert encode_and_decode(empty(docs), model).count() == 0
 
 
