@@ -67,15 +67,18 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return text[new], gram[at[new]].view(np.int64), at[new] - base, starts[new] - base, starts[last] - base
 
 
-def merge_repeats(context: np.ndarray, valid_from: np.ndarray, valid_to: np.ndarray, length: int) -> np.ndarray:
+def merge_repeats(context: np.ndarray, valid_from: np.ndarray, valid_to: np.ndarray, length: int,
+                  copies: np.ndarray, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Which windows of aligned surroundings occur in another row too.
 
     ``context`` has a row of bytes per anchor occurrence, all aligned at the
     anchor; windows that start in columns ``valid_from .. valid_to`` of a row
-    hold text. Returns a flag per row and window start.
+    hold text. A row stands for so many ``copies``. Returns two flags per row
+    and window start: whether the window repeats, and whether it does so and
+    its row has the lowest ``rank`` of all that hold it (never without ranks).
     """
     rows, width = context.shape
-    flags = np.zeros((rows, width - length + 1), bool)
+    flags, firsts = np.zeros((2, rows, width - length + 1), bool)
     order = np.arange(rows)
     common = np.zeros(rows + 1, np.int64)  # of each place with the one before; the last is a stop
     columns = np.ascontiguousarray(context.T)
@@ -90,9 +93,15 @@ def merge_repeats(context: np.ndarray, valid_from: np.ndarray, valid_to: np.ndar
         order, common = order[turn], grown
         if column < flags.shape[1]:
             long = common >= length
-            twice = order[long[:-1] | long[1:]]
-            flags[twice, column] = (valid_from[twice] <= column) & (column <= valid_to[twice])
-    return flags
+            repeats = (long[:-1] | long[1:]) | (copies[order] > 1)
+            repeats &= (valid_from[order] <= column) & (column <= valid_to[order])
+            flags[order[repeats], column] = True
+            if rank is None:
+                continue
+            starts = np.flatnonzero(~long[:-1])
+            lowest = np.repeat(np.minimum.reduceat(rank[order], starts), np.diff(np.append(starts, rows)))
+            firsts[order[repeats & (rank[order] == lowest)], column] = True
+    return flags, firsts
 
 
 def _emit_anchors(length: int):
@@ -126,7 +135,7 @@ def _surroundings(length: int):
     return run
 
 
-def _repeated_spans(length: int):
+def _repeated_spans(length: int, keep_first: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = length - GRAM
         for table in sorted_groups(batches, "key", MERGE_ROWS):
@@ -139,15 +148,21 @@ def _repeated_spans(length: int):
             context[:, :before] = 0xFE
             shift = before - lead
             context[np.repeat(np.arange(len(lead)), size), ragged(shift, size)] = data[:at[-1]]
-            flags = merge_repeats(context, shift, shift + size - length, length)
-            window = np.arange(flags.shape[1])
-            flags |= (copies > 1)[:, None] & (window >= shift[:, None]) & (window <= (shift + size - length)[:, None])
-            edge = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-            row, begin = np.nonzero(edge == 1)
-            end = np.nonzero(edge == -1)[1] - 1 + length
-            yield pa.RecordBatch.from_arrays(
-                [table.column("key").chunk(0).take(pa.array(row)), table.column("context").chunk(0).take(pa.array(row)),
-                 pa.array(begin - shift[row]), pa.array(end - shift[row])], ["merged_key", "same", "begin", "stop"])
+            place = table.column("place").to_numpy()
+            rank = None
+            if keep_first:
+                _, owner = np.unique(table.column("owner").to_numpy(), return_inverse=True)
+                rank = np.empty(len(lead), np.int64)
+                rank[np.lexsort((place, owner))] = np.arange(len(lead))
+            shares = [table.column(c).chunk(0) for c in ("key", "context", "owner", "place")]
+            for first, flags in enumerate(merge_repeats(context, shift, shift + size - length, length, copies, rank)):
+                edge = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+                row, begin = np.nonzero(edge == 1)
+                end = np.nonzero(edge == -1)[1] - 1 + length
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.take(pa.array(row)) for c in shares), pa.array(begin - shift[row]), pa.array(end - shift[row]),
+                     pa.array(np.full(len(row), first == 1))],
+                    ["merged_key", "same", "owner", "place", "begin", "stop", "stays"])
     return run
 
 
@@ -169,46 +184,59 @@ def _divided(around: DataFrame, length: int) -> DataFrame:
                     F.substring("around", F.col("lead") - far + 1, far - near + length).alias("around")))
 
 
-def _spans(around: DataFrame, length: int, merge_rows: int) -> DataFrame:
-    """``(text_id, start, stop)`` of the repeated runs in all surroundings."""
+def _spans(around: DataFrame, length: int, merge_rows: int, keep_first: bool) -> DataFrame:
+    """``(text_id, start, stop, stays)`` of the repeated runs in all
+    surroundings, and, where first copies are kept, of those among them."""
+    anchor = (F.col("first") + F.col("lead")).cast("long")
     found = []
     while True:
         around = stored(around.withColumn("context", F.substring(F.unhex(F.sha2(
             F.concat("around", F.col("lead").cast("string").cast("binary")), 256)), 1, 16)), "surroundings")
         # Equal surroundings are merged once, however many texts hold them.
         distinct = around.groupBy("key", "context").agg(
-            F.first("around").alias("around"), F.first("lead").alias("lead"), F.count("*").alias("copies"))
+            F.first("around").alias("around"), F.first("lead").alias("lead"), F.count("*").alias("copies"),
+            F.min(F.struct("text_id", anchor.alias("place"))).alias("earliest"))
+        distinct = distinct.select("*", F.col("earliest.text_id").alias("owner"), "earliest.place").drop("earliest")
         large = stored(around.groupBy("key", "context").agg(F.lit(1).alias("one")).groupBy("key")
                        .agg(F.count("*").alias("n")).where(F.col("n") > merge_rows).select("key"), "large-anchors")
         divide = not large.isEmpty()
         if divide:
             distinct = distinct.join(large, "key", "left_anti")
         merged = (distinct.repartition("key").sortWithinPartitions("key")
-                  .mapInArrow(_repeated_spans(length), "merged_key long, same binary, begin long, stop long"))
-        found.append(around.select("text_id", "key", "context", "first")
+                  .mapInArrow(_repeated_spans(length, keep_first), "merged_key long, same binary, owner binary, place long, "
+                                                            "begin long, stop long, stays boolean"))
+        found.append(around.select("text_id", "key", "context", "first", anchor.alias("anchor"))
                      .join(merged, (F.col("context") == F.col("same")) & (F.col("key") == F.col("merged_key")))
+                     .where(~F.col("stays") | (F.col("text_id") == F.col("owner")) & (F.col("anchor") == F.col("place")))
                      .select("text_id", (F.col("first") + F.col("begin")).alias("start"),
-                             (F.col("first") + F.col("stop")).alias("stop")))
+                             (F.col("first") + F.col("stop")).alias("stop"), "stays"))
         if not divide:
             return reduce(DataFrame.unionAll, found)
         around = _divided(around.join(large, "key", "left_semi"), length)
 
 
-def remove_repeats(texts: pa.Array, starts: pa.Array, ends: pa.Array, whole_characters: bool = False) -> list:
-    """``(kept bytes, removed, runs)`` of each text without its spans, and
-    without the rest of characters that they split if those are to be whole."""
+def _covered(size: int, spans: list[dict]) -> np.ndarray:
+    step = np.zeros(size + 1, np.int32)
+    np.add.at(step, [s["start"] for s in spans], 1)
+    np.add.at(step, [s["stop"] for s in spans], -1)
+    return np.cumsum(step[:-1]) > 0
+
+
+def remove_repeats(texts: pa.Array, spans: pa.Array, whole_characters: bool = False) -> list:
+    """``(kept bytes, removed, runs)`` of each text without its spans, except
+    for what a span that stays covers. If characters are to be whole, a span
+    takes those that it splits with it."""
     data, offsets = flat_bytes(texts)
     kept, removed, runs = [], [], []
-    for i, (begins, stops) in enumerate(zip(starts.to_pylist(), ends.to_pylist(), strict=True)):
+    for i, found in enumerate(spans.to_pylist()):
         own = data[offsets[i]:offsets[i + 1]]
-        if begins:
-            step = np.zeros(len(own) + 1, np.int32)
-            np.add.at(step, begins, 1)
-            np.add.at(step, stops, -1)
-            gone = np.cumsum(step[:-1]) > 0
+        if found:
+            gone = _covered(len(own), found)
+            stays = _covered(len(own), [s for s in found if s["stays"]])
             if whole_characters:
                 character = np.cumsum((own & 0xC0) != 0x80)
-                gone = (np.bincount(character, gone) > 0)[character]
+                gone, stays = ((np.bincount(character, c) > 0)[character] for c in (gone, stays))
+            gone &= ~stays
             removed.append(int(gone.sum()))
             runs.append(int(np.count_nonzero(np.diff(np.concatenate([[0], gone.astype(np.int8)])) == 1)))
             own = own[~gone]
@@ -220,7 +248,8 @@ def remove_repeats(texts: pa.Array, starts: pa.Array, ends: pa.Array, whole_char
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "text",
-                             merge_rows: int = MERGE_ROWS, whole_characters: bool = False) -> DataFrame:
+                             merge_rows: int = MERGE_ROWS, whole_characters: bool = False,
+                             keep_first_by: str | None = None) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``
     and ``n_spans``.
 
@@ -229,6 +258,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
     judged as they came in. So of a passage that repeats no copy stays, and of
     two equal texts of that length neither. ``kept`` may begin or end within a
     character, unless ``whole_characters`` removes those that a cut splits. A null text counts as empty. Repeated rows count as copies.
+
+    ``keep_first_by`` names a column of numbers that tell all rows apart; then
+    one copy of every passage stays whole. Of equal texts it is in the row
+    with the lowest number, and otherwise in the text with the lowest digest,
+    at its first place there. A copy that overlaps the first copy of another
+    passage loses only the rest.
+
     Columns already named like a new one are replaced. ``merge_rows`` bounds
     the surroundings of one key that a task merges; results do not depend on it.
     """
@@ -236,9 +272,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
     text_id = F.substring(F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)), 1, 16)
     filled = docs.select(text_id.alias("text_id"), F.col(text).alias("text")).where(F.length("text") > 0)
     distinct = filled.groupBy("text_id").agg(F.first("text").alias("text"))
-    copied = (filled.select("text_id", F.octet_length("text").alias("size")).where(F.col("size") >= length)
-              .groupBy("text_id", "size").agg(F.count("*").alias("copies")).where("copies > 1")
-              .select("text_id", F.lit(0).alias("start"), F.col("size").cast("long").alias("stop")))
+    copied = (docs.select(text_id.alias("text_id"), F.octet_length(text).cast("long").alias("size"),
+                          (F.col(keep_first_by) if keep_first_by else F.lit(None)).cast("long").alias("row"))
+              .where(F.col("size") >= length).groupBy("text_id", "size")
+              .agg(F.count("*").alias("copies"), F.min("row").alias("first_row")).where("copies > 1"))
 
     places = stored(distinct.mapInArrow(_emit_anchors(length), "key long, text_id binary, place long"), "anchors")
     # Written first, so that a join can divide the rows of a very common anchor.
@@ -247,8 +284,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
     around = (distinct.join(found, "text_id")
               .mapInArrow(_surroundings(length), "key long, text_id binary, first int, lead int, around binary")
               .withColumns({"low": F.lit(0), "high": F.lit(length - GRAM)}))
-    spans = (_spans(around, length, merge_rows).unionAll(copied).groupBy("text_id")
-             .agg(F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops")))
+    span = F.struct("start", "stop", "stays")
+    spans = (_spans(around, length, merge_rows, keep_first_by is not None)
+             .select("text_id", span.alias("span"), F.lit(None).cast("long").alias("size"), F.lit(None).cast("long").alias("first_row"))
+             .unionAll(copied.select("text_id", F.lit(None), "size", "first_row")).groupBy("text_id")
+             .agg(F.collect_list("span").alias("_spans"), F.max("size").alias("_size"), F.max("first_row").alias("_first_row")))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("_size").alias("stop"), F.lit(False).alias("stays")))
+    is_first = F.col("_first_row") == F.col(keep_first_by) if keep_first_by else F.lit(False)
 
     rest = docs.drop(*new)
     schema = StructType([*rest.schema.fields, *StructType.fromDDL(
@@ -256,7 +298,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
-            kept, removed, runs = remove_repeats(*(block.column(c) for c in (text, "_starts", "_stops")), whole_characters)
+            kept, removed, runs = remove_repeats(block.column(text), block.column("_spans"), whole_characters)
             size = [len(k) + n for k, n in zip(kept, removed, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*(block.column(c) for c in schema.names[:-4]), pa.array(kept, pa.binary()), pa.array(size, pa.int64()),
@@ -264,4 +306,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
 
     return (rest.withColumn("_text_id", text_id)
             .join(spans.withColumnRenamed("text_id", "_same"), F.col("_text_id") == F.col("_same"), "left")
-            .drop("_text_id", "_same").mapInArrow(keep, schema))
+            .withColumn("_spans", F.when(F.col("_size").isNull() | is_first, F.col("_spans")).otherwise(whole))
+            .drop("_text_id", "_same", "_size", "_first_row").mapInArrow(keep, schema))

@@ -18,6 +18,15 @@ from clicklens.session import scratch_path
 from clicklens.tables import read_table
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """All columns but the text under names that no operator gives to its own."""
+    return docs.select("text", *(F.col(f"`{c}`").alias(f"document {c}") for c in docs.columns if c != "text"))
+
+
+def _brought_back(result: DataFrame, docs: DataFrame) -> DataFrame:
+    return result.select(*("text" if c == "text" else F.col(f"`document {c}`").alias(c) for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language the model recognises; texts without a letter
     and texts that resemble no language go. A corpus without language labels
@@ -25,8 +34,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = jobs.learn_languages(docs)
     if not model.languages:
         return docs
-    judged = identify(docs, model)
-    return judged.where(~F.col("rejected")).select(*docs.columns)
+    judged = identify(_set_aside(docs), model)
+    return _brought_back(judged.where(~F.col("rejected")), docs)
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,12 +50,16 @@ def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the passages that other documents hold too. Characters
-    that a cut splits go as a whole; documents of which nothing is left go."""
-    kept = remove_repeated_passages(docs, whole_characters=True)
+    """Texts in which every passage that documents share stands only once.
+    Characters that a cut splits go as a whole; documents of which nothing is
+    left go."""
+    rows = stored(_set_aside(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    kept = remove_repeated_passages(rows, whole_characters=True, keep_first_by="row")
     text = F.col("kept").cast("string")
-    return (kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-            .where(F.col("n_chars") > 0).select(*docs.columns))
+    kept = kept.withColumn("text", text).where(F.length("text") > 0)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("document n_chars", F.length("text").cast("long"))
+    return _brought_back(kept, docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

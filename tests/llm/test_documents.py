@@ -1,6 +1,7 @@
 """Document operators against brute force on small made-up rows, odd ones
 included: null, empty and very long texts, copies, ties and extra columns."""
 
+import hashlib
 import os
 import random
 import re
@@ -135,6 +136,27 @@ def test_repeated_passages_equal_a_count_of_all_windows(docs, texts, merge_rows)
     assert remove_repeated_passages(empty(docs)).count() == 0
 
 
+def test_one_copy_of_every_repeated_passage_can_stay(docs, texts):
+    """Against a plain count: windows stay at their first place by digest."""
+    raw = [(t or "").encode() for t in texts]
+    first_row = {t: i for i, t in reversed(list(enumerate(raw)))}
+    places = {}
+    for text in sorted(first_row, key=lambda t: hashlib.sha256(t).digest()[:16]):
+        for k in range(len(text) - 199):
+            places.setdefault(text[k:k + 200], []).append((text, k))
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeated_passages(docs, keep_first_by="doc_id").collect()}
+    for i, text in enumerate(raw):
+        gone, stays = bytearray(len(text)), bytearray(len(text))
+        for k in range(len(text) - 199):
+            found = places[text[k:k + 200]]
+            if len(found) > 1:
+                gone[k:k + 200] = b"\1" * 200
+                if found[0] == (text, k):
+                    stays[k:k + 200] = b"\1" * 200
+        left = bytes(c for c, g, s in zip(text, gone, stays, strict=True) if s or not g)
+        assert got[i] == (left if first_row[text] == i or len(text) < 200 else b"")
+
+
 def test_segment_equals_joining_the_best_neighbours_as_a_stream():
     """Made-up vocabularies, with ties and with pieces that no text reaches."""
     rng = random.Random(5)
