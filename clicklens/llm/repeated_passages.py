@@ -25,12 +25,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicklens.llm.flat_text import PAD, flat_bytes, mix, ragged, sorted_groups, text_blocks
-from clicklens.llm.links import stored
+from clicklens.llm.links import settled, stored
 
 GRAM = 32
 #: Surroundings merged at once; a key with more of them is divided.
@@ -247,6 +247,20 @@ def remove_repeats(texts: pa.Array, spans: pa.Array, whole_characters: bool = Fa
     return [kept, removed, runs]
 
 
+def _repeats(docs: DataFrame, text_id: Column, length: int, text: str, merge_rows: int, keep_first: bool) -> DataFrame:
+    """The spans of all distinct texts."""
+    filled = docs.select(text_id.alias("text_id"), F.col(text).alias("text")).where(F.length("text") > 0)
+    distinct = stored(filled.groupBy("text_id").agg(F.first("text").alias("text")), "distinct-texts")
+    places = stored(distinct.mapInArrow(_emit_anchors(length), "key long, text_id binary, place long"), "anchors")
+    # Written first, so that a join can divide the rows of a very common anchor.
+    twice = stored(places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-anchors")
+    found = places.join(twice, "key", "left_semi").groupBy("text_id").agg(F.collect_list("place").alias("places"))
+    around = (distinct.join(found, "text_id")
+              .mapInArrow(_surroundings(length), "key long, text_id binary, first int, lead int, around binary")
+              .withColumns({"low": F.lit(0), "high": F.lit(length - GRAM)}))
+    return _spans(around, length, merge_rows, keep_first)
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "text",
                              merge_rows: int = MERGE_ROWS, whole_characters: bool = False,
                              keep_first_by: str | None = None) -> DataFrame:
@@ -270,23 +284,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, text: str = "te
     """
     new = ["kept", "n_bytes", "n_removed", "n_spans"]
     text_id = F.substring(F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)), 1, 16)
-    filled = docs.select(text_id.alias("text_id"), F.col(text).alias("text")).where(F.length("text") > 0)
-    distinct = filled.groupBy("text_id").agg(F.first("text").alias("text"))
     copied = (docs.select(text_id.alias("text_id"), F.octet_length(text).cast("long").alias("size"),
                           (F.col(keep_first_by) if keep_first_by else F.lit(None)).cast("long").alias("row"))
               .where(F.col("size") >= length).groupBy("text_id", "size")
               .agg(F.count("*").alias("copies"), F.min("row").alias("first_row")).where("copies > 1"))
 
-    places = stored(distinct.mapInArrow(_emit_anchors(length), "key long, text_id binary, place long"), "anchors")
-    # Written first, so that a join can divide the rows of a very common anchor.
-    twice = stored(places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-anchors")
-    found = places.join(twice, "key", "left_semi").groupBy("text_id").agg(F.collect_list("place").alias("places"))
-    around = (distinct.join(found, "text_id")
-              .mapInArrow(_surroundings(length), "key long, text_id binary, first int, lead int, around binary")
-              .withColumns({"low": F.lit(0), "high": F.lit(length - GRAM)}))
+    found = settled(docs.sparkSession, lambda: _repeats(docs, text_id, length, text, merge_rows, keep_first_by is not None),
+                    "repeated-spans")
     span = F.struct("start", "stop", "stays")
-    spans = (_spans(around, length, merge_rows, keep_first_by is not None)
-             .select("text_id", span.alias("span"), F.lit(None).cast("long").alias("size"), F.lit(None).cast("long").alias("first_row"))
+    spans = (found.select("text_id", span.alias("span"), F.lit(None).cast("long").alias("size"), F.lit(None).cast("long").alias("first_row"))
              .unionAll(copied.select("text_id", F.lit(None), "size", "first_row")).groupBy("text_id")
              .agg(F.collect_list("span").alias("_spans"), F.max("size").alias("_size"), F.max("first_row").alias("_first_row")))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("_size").alias("stop"), F.lit(False).alias("stays")))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.flat_text import (LOWER, flat_bytes, map_texts, mix, ragged, sorted_groups, span_hashes, spread,
                                      word_spans)
-from clicklens.llm.links import components, stored
+from clicklens.llm.links import components, settled, stored
 
 #: Least bits of a signature. Larger sets get four bits for each shingle in
 #: which similar sets may differ; unrelated sets then differ in twice as many.
@@ -161,6 +161,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     own component. Repeated rows are returned as often as they occur. Other
     columns are ignored.
     """
+    return settled(docs.sparkSession, lambda: _groups(docs, words, percent, key, text), "near-duplicates")
+
+
+def _groups(docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
     described = stored(map_texts(
         docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("_text")), "_text",
         "n_shingles long, set_key binary, signature binary, lowest array<long>", _describe(words, percent),
