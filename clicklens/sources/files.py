@@ -60,6 +60,12 @@ def list_data_files(spark: SparkSession, path: str, before: datetime | None = No
     return sorted(out)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder; only for those that the caller made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
     """Create ``path`` holding ``text``; False when it already exists. This is
     the commit point of the version logs.

@@ -11,6 +11,7 @@ from clicklens.plans.ingest_jobs import (append_by_snapshot, ingest_new_clickstr
 from clicklens.plans.merge_jobs import merge_clickstream
 from clicklens.sources.articles import bronze_articles, malformed_article_lines
 from clicklens.sources.clickstream import BRONZE_CLICK_COLUMNS, ingest_clickstream, write_delimited
+from clicklens.sources import parquet
 from clicklens.sources.parquet import write_parquet
 from tests import fixture_data as fx
 
@@ -27,6 +28,17 @@ def test_tsv_round_trip_keeps_text(spark, scratch):
     assert len([f for f in os.listdir(os.path.join(scratch, "bronze")) if f.endswith(".parquet")]) <= 2
 
 
+def test_rows_are_gathered_in_few_files_without_a_shuffle(spark, scratch):
+    rows = spark.range(0, 1000, 1, 8)
+    write_parquet(rows, os.path.join(scratch, "many"))
+    gathered = parquet._gathered(spark.read.parquet(os.path.join(scratch, "many")), 1)
+    assert gathered.rdd.getNumPartitions() == 1
+    assert "Exchange" not in gathered._jdf.queryExecution().toString()
+    write_parquet(rows, os.path.join(scratch, "few"), n_files=2)
+    assert len([f for f in os.listdir(os.path.join(scratch, "few")) if f.endswith(".parquet")]) == 2
+    assert spark.read.parquet(os.path.join(scratch, "few")).count() == 1000
+
+
 def test_headerless_files(spark, scratch):
     raw = fx.clicks(spark)
     write_delimited(raw, os.path.join(scratch, "dump"), header=False)
