@@ -23,6 +23,15 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _kept_by(df: DataFrame, column: str) -> DataFrame:
+    """Kept in partitions by ``column``, so joins on it move only the other
+    side; to be unpersisted after use."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = df.repartition(parts, column).persist()
+    kept.count()
+    return kept
+
+
 def weighted_edges(silver: DataFrame) -> DataFrame:
     """``(src, dst, w)``: valid positive click counts summed per directed
     pair over all months; self-loops kept."""
@@ -45,12 +54,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     vertices = (edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
                 .distinct())
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    transitions = _checkpoint(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
+    transitions = _kept_by(
+        _checkpoint(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))), "src")
     has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     vertices = _checkpoint(vertices.join(has_out, "id", "left")
                            .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     n = vertices.count()
     if n == 0:
+        transitions.unpersist()
         return vertices.select(F.col("id").alias("page_id"), F.lit(0.0).alias("rank"))
     ranks = _checkpoint(vertices.select("id", "has_out", F.lit(1.0 / n).alias("r")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
@@ -69,7 +80,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
         if stats["change"] <= tol:
             break
     else:
+        transitions.unpersist()
         raise RuntimeError(f"ranks still change after {max_iter} rounds")
+    transitions.unpersist()
     return ranks.select(F.col("id").alias("page_id"), F.col("r").alias("rank"))
 
 

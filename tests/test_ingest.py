@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.operators.graph import connected_components, hops_from, pagerank
+from clicklens.operators.graph import _kept_by, connected_components, hops_from, pagerank
 from clicklens.plans.article_jobs import load_article_dumps
 from clicklens.plans.ingest_jobs import append_by_snapshot, ingest_new_clickstream_files
 from clicklens.sources import files
@@ -39,6 +39,14 @@ def test_files_of_one_name_in_two_folders_are_both_ingested(spark, scratch):
     assert spark.read.parquet(bronze).count() == 2
 
 
+def test_joins_leave_kept_edges_in_place(spark):
+    edges = spark.range(1000).select((F.col("id") % 10).alias("src"), F.col("id").alias("dst"))
+    kept = _kept_by(edges, "src")
+    plan = kept.join(edges.hint("merge"), "src")._jdf.queryExecution().executedPlan().toString()
+    kept.unpersist()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_graph_jobs_fail_when_rounds_run_out(spark):
     chain = spark.range(12).select(F.col("id").cast("string").alias("a"), (F.col("id") + 1).cast("string").alias("b"))
     edges = chain.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1).alias("w"))
