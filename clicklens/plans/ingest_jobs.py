@@ -71,21 +71,22 @@ def ingest_new_clickstream_files(spark: SparkSession, delivery_path: str, bronze
     todo = [p for p in delivered if files.relative(spark, delivery_path, p) not in done]
     if not todo:
         return []
-    rows = (read_clickstream(spark, todo, delimiter, header)
-            .withColumn(DELIVERY, _delivery_col(spark, delivery_path)))
+    def rows(paths: list[str]) -> DataFrame:
+        return (read_clickstream(spark, paths, delimiter, header)
+                .withColumn(DELIVERY, _delivery_col(spark, delivery_path)))
+
     if cutoff is not None:
-        ready = (rows.groupBy(DELIVERY).agg(F.max("loaded_at").alias("t"))
+        ready = (rows(todo).groupBy(DELIVERY).agg(F.max("loaded_at").alias("t"))
                  .where(F.col("t") <= F.lit(cutoff)).select(DELIVERY))
-        names = [r[0] for r in ready.collect()]
-        rows = rows.where(F.col(DELIVERY).isin(names))
-    else:
-        names = [r[0] for r in rows.select(DELIVERY).distinct().collect()]
-    if not names:
-        return []
-    (rows.write.mode("overwrite")
+        names = {r[0] for r in ready.collect()}
+        todo = [p for p in todo if files.relative(spark, delivery_path, p) in names]
+        if not todo:
+            return []
+    # Only the files to ingest are read, and the partitions tell which had rows.
+    (rows(todo).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(DELIVERY).parquet(bronze_path))
-    return sorted(names)
+    return sorted(ingested_deliveries(spark, bronze_path) - done)
 
 
 def _delivery_col(spark: SparkSession, delivery_path: str):

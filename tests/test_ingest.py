@@ -1,9 +1,12 @@
 """Loads that must neither lose nor double rows, on small made-up files."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators.graph import _kept_by, connected_components, hops_from, pagerank
+from clicklens.plans import ingest_jobs
 from clicklens.plans.article_jobs import load_article_dumps
 from clicklens.plans.ingest_jobs import append_by_snapshot, ingest_new_clickstream_files
 from clicklens.sources import files
@@ -39,6 +42,18 @@ def test_files_of_one_name_in_two_folders_are_both_ingested(spark, scratch):
     assert spark.read.parquet(bronze).count() == 2
 
 
+def test_only_files_due_are_read_for_ingest(spark, tmp_path, monkeypatch):
+    for month in ("02", "03"):  # made-up lines
+        (tmp_path / f"{month}.tsv").write_text(f"1\t2\t10\ta\tb\tlink\t2025-01\tclicks.tsv\t2025-{month}-01T00:00:00Z\n")
+    read, reads = ingest_jobs.read_clickstream, []
+    monkeypatch.setattr(ingest_jobs, "read_clickstream", lambda s, paths, *a: reads.append(paths) or read(s, paths, *a))
+    bronze = f"{tmp_path}/_bronze"
+    assert ingest_new_clickstream_files(spark, str(tmp_path), bronze, datetime(2025, 2, 15), header=False) == ["02.tsv"]
+    assert [len(paths) for paths in reads] == [2, 1]
+    assert ingest_new_clickstream_files(spark, str(tmp_path), bronze, header=False) == ["03.tsv"]
+    assert [len(paths) for paths in reads] == [2, 1, 1]
+
+
 def test_joins_leave_kept_edges_in_place(spark):
     edges = spark.range(1000).select((F.col("id") % 10).alias("src"), F.col("id").alias("dst"))
     kept = _kept_by(edges, "src")
