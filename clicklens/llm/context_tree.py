@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from clicklens.llm.flat_text import LOWER, flat_bytes, map_texts, sorted_groups, span_hashes, text_blocks, word_spans
+from clicklens.llm.flat_text import LOWER, PART_BYTES, flat_bytes, sorted_groups, span_hashes, text_blocks, word_spans
 from clicklens.llm.links import stored
 
 ORDER = 5
@@ -52,6 +52,19 @@ def byte_grams(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndar
     return grams, at
 
 
+def distinct_grams(block: pa.RecordBatch, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of all texts and how often each occurs, found part
+    by part, so that memory follows the parts and not the block."""
+    parts = [np.unique(byte_grams(part.column(text))[0], return_counts=True)
+             for part in text_blocks([block], text, PART_BYTES)]
+    grams, n = (np.concatenate(c) for c in zip(*parts, strict=True))
+    del parts
+    order = np.argsort(grams, kind="stable")
+    grams, n = grams[order], n[order]
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    return grams[first].astype(np.int64), np.add.reduceat(n, first)
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """For x >= 0.5: Stirling's series after eight steps up."""
     steps = np.zeros_like(x)
@@ -142,8 +155,8 @@ def gram_scores(learn_from: DataFrame, asked: DataFrame, text: str = "text") ->
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
-            grams, n = np.unique(byte_grams(block.column(text))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], ["gram", "n"])
+            grams, n = distinct_grams(block, text)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
 
     counted = learn_from.select(text).mapInArrow(count, "gram long, n long").withColumn("asked", F.lit(False))
     grams = (counted.unionAll(asked.select("gram", F.lit(0).cast("long"), F.lit(True)))
@@ -217,8 +230,7 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, key: str = "doc_id", tex
         """Rows with the number of their block; its first row has its grams."""
         first = TaskContext.get().partitionId() << 33
         for number, block in enumerate(text_blocks(batches, "_text", LOOKUP_BYTES), first):
-            grams = np.unique(np.concatenate([np.unique(byte_grams(part.column("_text"))[0])
-                                              for part in text_blocks([block], "_text")])).astype(np.int64)
+            grams, _ = distinct_grams(block, "_text")
             ends = np.full(len(block) + 1, len(grams), np.int32)
             ends[0] = 0
             yield pa.RecordBatch.from_arrays(
@@ -248,7 +260,8 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, key: str = "doc_id", tex
     def score(block: pa.Table, scores: pa.Table) -> pa.Table:
         scores = scores.sort_by("gram")
         names, found = scores["gram"].to_numpy(), scores["score"].to_numpy()
-        return pa.Table.from_batches([score_part(part, names, found) for part in text_blocks(block.to_batches(), "_text")])
+        return pa.Table.from_batches([score_part(part, names, found)
+                                      for part in text_blocks(block.to_batches(), "_text", PART_BYTES)])
 
     def score_part(part: pa.RecordBatch, known_grams: np.ndarray, gram_logs: np.ndarray) -> pa.RecordBatch:
         texts = part.column("_text")

@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 4 << 20
+#: Text whose bytes are worked on at once: arrays over them take many times as much.
+PART_BYTES = 1 << 20
 #: Spare zero bytes after the text, so that eight bytes can be read anywhere.
 PAD = 8
 
