@@ -119,8 +119,9 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def map_texts(docs: DataFrame, text: str, new: str, compute: Callable[[pa.Array], list],
-              keep_text: bool = True) -> DataFrame:
-    """``docs`` with new columns computed from whole texts, a block at a time.
+              keep_text: bool = True, limit: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` with new columns computed from whole texts, a block of at most
+    ``limit`` bytes at a time.
 
     ``new`` is the DDL of the added columns and ``compute`` returns one array
     for each. Columns of ``docs`` that have a new column's name are replaced.
@@ -131,7 +132,7 @@ def map_texts(docs: DataFrame, text: str, new: str, compute: Callable[[pa.Array]
     arrow = [to_arrow_type(f.dataType) for f in added.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, text):
+        for block in text_blocks(batches, text, limit):
             columns = [pa.array(c, kind) for c, kind in zip(compute(block.column(text)), arrow, strict=True)]
             yield pa.RecordBatch.from_arrays([*(block.column(f.name) for f in out), *columns],
                                              [*(f.name for f in out), *added.names])

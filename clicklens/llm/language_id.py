@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.llm.flat_text import LOWER, PAD, flat_bytes, map_texts
+from clicklens.llm.flat_text import LOWER, PAD, PART_BYTES, flat_bytes, map_texts
 
 SIZES = (2, 3, 4)
 BUCKET_BITS = 16
@@ -84,7 +84,8 @@ def train(rows: DataFrame, per_language: int = 600, dimensions: int = 16, epochs
         counted = [np.unique(buckets[a:b], return_counts=True) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         return [[c[0] for c in counted], [c[1] for c in counted]]
 
-    got = map_texts(sample, "_text", "buckets array<int>, counts array<int>", features, keep_text=False).toArrow()
+    got = map_texts(sample, "_text", "buckets array<int>, counts array<int>", features, keep_text=False,
+                    limit=PART_BYTES).toArrow()
     got = got.sort_by([("_n", "ascending"), ("_lang", "ascending")]).combine_chunks()
     labels = got.column("_lang").to_pylist()
     languages = tuple(sorted(set(labels)))
@@ -142,7 +143,7 @@ def identify(docs: DataFrame, model: LanguageModel, reject_below: float = 0.5, t
         return [[model.languages[i] for i in best], chance[np.arange(len(best)), best]]
 
     letters: Column = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return (map_texts(docs, text, "lang_pred string, score double", predict)
+    return (map_texts(docs, text, "lang_pred string, score double", predict, limit=PART_BYTES)
             .withColumn("lang_pred", F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN))
             .withColumn("score", F.when(F.col("lang_pred") == UNKNOWN, 0.0).otherwise(F.col("score")))
             .withColumn("rejected", F.col("score") < reject_below))
