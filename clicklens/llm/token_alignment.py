@@ -32,8 +32,10 @@ from clicklens.llm.token_ids import TokenIds
 
 #: Steps of one piece of the merge.
 WORK = 128
+#: Distinct pieces that each of the two tokenizers keeps in a worker.
+KEEP_PIECES = 400_000
 #: Bytes of text aligned together; a task's memory follows it.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def split_merge(a: np.ndarray, b: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -83,6 +85,8 @@ class ByteIds(TokenIds):
     """A byte-level tokenizer for whole columns, with its tokens' bytes.
     Special strings inside texts are plain text."""
 
+    keep = KEEP_PIECES
+
     def __init__(self, definition: str):
         super().__init__(definition)
         self.tokenizer.encode_special_tokens = True
@@ -104,6 +108,8 @@ class ModelPieces(PieceIds):
     """A SentencePiece model's own segmentation for whole columns. Texts come
     with the leading space that the model puts in front of them."""
 
+    keep = KEEP_PIECES
+
     def __init__(self, definition: bytes):
         self.model = SentencePieceProcessor(model_proto=definition)
         super().__init__(definition)

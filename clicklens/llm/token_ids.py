@@ -38,6 +38,7 @@ def read_definition(tokenizer_dir: str | None, name: str) -> str:
 class TokenIds:
     """Encodes text columns; one instance serves all tasks of a worker."""
 
+    keep = KEEP
     _shared: dict[tuple, TokenIds] = {}
 
     def __init__(self, definition: str):
@@ -86,7 +87,7 @@ class TokenIds:
         ends = np.append(starts[1:], n)[:len(starts)]
         hashes = span_hashes(data, starts, ends)
         distinct, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > KEEP:
+        if len(self.known) > self.keep:
             self._forget()
         spot = np.searchsorted(self.known, distinct)
         new = np.ones(len(distinct), bool)

@@ -6,11 +6,12 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from clicklens.llm.token_alignment import WORK, align_texts, link_counts, overlaps, split_merge
+from clicklens.llm.token_alignment import KEEP_PIECES, WORK, ByteIds, align_texts, link_counts, overlaps, split_merge
 from clicklens.llm.token_ids import read_definition
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -94,3 +95,13 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as f:
         assert link_counts(align_texts(docs, read_definition(None, "byte_bpe_50k.json"), f.read())).count() == 0
+
+
+def test_memory_of_pieces_stays_bounded():
+    codec = ByteIds(read_definition(FOLDER, "byte_bpe_50k.json"))
+    texts = [" " + " ".join(map(str, range(start, start + 50_000))) for start in range(0, 600_000, 50_000)]
+    first, _ = codec.ids_of(pa.array(texts[:1]))
+    for text in texts:
+        codec.ids_of(pa.array([text]))
+        assert len(codec.known) <= KEEP_PIECES + 50_000
+    assert codec.ids_of(pa.array(texts[:1]))[0].tolist() == first.tolist()
