@@ -184,14 +184,18 @@ def _divided(around: DataFrame, length: int) -> DataFrame:
                     F.substring("around", F.col("lead") - far + 1, far - near + length).alias("around")))
 
 
+def _with_context(around: DataFrame) -> DataFrame:
+    """Surroundings with a digest that equal ones share."""
+    return around.withColumn("context", F.substring(F.unhex(F.sha2(
+        F.concat("around", F.col("lead").cast("string").cast("binary")), 256)), 1, 16))
+
+
 def _spans(around: DataFrame, length: int, merge_rows: int, keep_first: bool) -> DataFrame:
-    """``(text_id, start, stop, stays)`` of the repeated runs in all
+    """``(text_id, start, stop, stays)`` of the repeated runs in all stored
     surroundings, and, where first copies are kept, of those among them."""
     anchor = (F.col("first") + F.col("lead")).cast("long")
     found = []
     while True:
-        around = stored(around.withColumn("context", F.substring(F.unhex(F.sha2(
-            F.concat("around", F.col("lead").cast("string").cast("binary")), 256)), 1, 16)), "surroundings")
         # Equal surroundings are merged once, however many texts hold them.
         distinct = around.groupBy("key", "context").agg(
             F.first("around").alias("around"), F.first("lead").alias("lead"), F.count("*").alias("copies"),
@@ -212,7 +216,7 @@ def _spans(around: DataFrame, length: int, merge_rows: int, keep_first: bool) ->
                              (F.col("first") + F.col("stop")).alias("stop"), "stays"))
         if not divide:
             return reduce(DataFrame.unionAll, found)
-        around = _divided(around.join(large, "key", "left_semi"), length)
+        around = stored(_with_context(_divided(around.join(large, "key", "left_semi"), length)), "surroundings")
 
 
 def _covered(size: int, spans: list[dict]) -> np.ndarray:
@@ -247,17 +251,29 @@ def remove_repeats(texts: pa.Array, spans: pa.Array, whole_characters: bool = Fa
     return [kept, removed, runs]
 
 
-def _repeats(docs: DataFrame, text_id: Column, length: int, text: str, merge_rows: int, keep_first: bool) -> DataFrame:
-    """The spans of all distinct texts."""
-    filled = docs.select(text_id.alias("text_id"), F.col(text).alias("text")).where(F.length("text") > 0)
-    distinct = stored(filled.groupBy("text_id").agg(F.first("text").alias("text")), "distinct-texts")
+def _repeated_places(distinct: DataFrame, length: int) -> DataFrame:
+    """``(text_id, places)``: where each text has anchors that occur twice."""
     places = stored(distinct.mapInArrow(_emit_anchors(length), "key long, text_id binary, place long"), "anchors")
     # Written first, so that a join can divide the rows of a very common anchor.
     twice = stored(places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-anchors")
-    found = places.join(twice, "key", "left_semi").groupBy("text_id").agg(F.collect_list("place").alias("places"))
+    return places.join(twice, "key", "left_semi").groupBy("text_id").agg(F.collect_list("place").alias("places"))
+
+
+def _repeated_surroundings(docs: DataFrame, text_id: Column, length: int, text: str) -> DataFrame:
+    """The surroundings of all anchors that occur twice in distinct texts."""
+    filled = docs.select(text_id.alias("text_id"), F.col(text).alias("text")).where(F.length("text") > 0)
+    distinct = stored(filled.groupBy("text_id").agg(F.first("text").alias("text")), "distinct-texts")
+    found = settled(docs.sparkSession, lambda: _repeated_places(distinct, length), "repeated-places")
     around = (distinct.join(found, "text_id")
               .mapInArrow(_surroundings(length), "key long, text_id binary, first int, lead int, around binary")
               .withColumns({"low": F.lit(0), "high": F.lit(length - GRAM)}))
+    return _with_context(around)
+
+
+def _repeats(docs: DataFrame, text_id: Column, length: int, text: str, merge_rows: int, keep_first: bool) -> DataFrame:
+    """The spans of all distinct texts. Each step's tables go before the next
+    step needs room for its own."""
+    around = settled(docs.sparkSession, lambda: _repeated_surroundings(docs, text_id, length, text), "surroundings")
     return _spans(around, length, merge_rows, keep_first)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from clicklens.llm import repeated_passages
 from clicklens.llm.context_tree import byte_grams, code_length, gram_scores, score_texts
 from clicklens.llm.language_id import identify, train
 from clicklens.llm.packing import BestFit, cut_lengths, pack_documents
@@ -24,6 +25,8 @@ from clicklens.llm.repeated_passages import remove_repeated_passages
 from clicklens.llm.shingle_join import near_duplicate_groups
 from clicklens.llm.token_counts import count_tokens, read_cache
 from clicklens.llm.token_ids import read_definition
+from clicklens.session import shared_dir
+from clicklens.sources.files import list_names
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
 
@@ -136,6 +139,18 @@ def test_repeated_passages_equal_a_count_of_all_windows(docs, texts, merge_rows)
     assert remove_repeated_passages(empty(docs)).count() == 0
 
 
+def test_tables_of_earlier_steps_are_gone_when_passages_are_merged(spark, docs, monkeypatch):
+    before, seen, merge = set(list_names(spark, shared_dir(spark))), [], repeated_passages._spans
+
+    def looked_at(around, *settings):
+        seen.extend(set(list_names(spark, shared_dir(spark))) - before)
+        return merge(around, *settings)
+
+    monkeypatch.setattr(repeated_passages, "_spans", looked_at)
+    remove_repeated_passages(docs).collect()
+    assert [name.rsplit("-", 1)[0] for name in seen] == ["surroundings"]
+
+
 def test_one_copy_of_every_repeated_passage_can_stay(docs, texts):
     """Against a plain count: windows stay at their first place by digest."""
     raw = [(t or "").encode() for t in texts]
