@@ -18,6 +18,8 @@ from clicklens.sources.parquet import write_parquet
 
 #: Folders by word hash, and thus most rows of the list of them.
 SHARDS = 64
+#: Words of text that one task indexes; its memory follows them.
+WORDS_PER_TASK = 2_000_000
 INDEX_SCHEMAS = {"postings": "word string, id string, length long, uses long, shard int",
                  "words": "word string, articles long, shard int"}
 #: How fast repeats of a word stop counting, and how much a long text dampens.
@@ -35,18 +37,23 @@ def _shard(word: str) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(SHARDS)).cast("int")
 
 
-def build_index(articles: DataFrame, folder: str) -> None:
+def build_index(articles: DataFrame, folder: str, words_per_task: int = WORDS_PER_TASK) -> None:
     """Index ``articles (id, title, text)``, one row per id, in ``folder``.
-    A null text has no words."""
+    A null text has no words. The number of tasks grows with the texts, so
+    that each has about ``words_per_task`` words."""
     root, spark = folder.rstrip("/"), articles.sparkSession
     # Lengths are taken before words become rows, else every row counts anew.
     split = (articles.select("id", "title", F.coalesce(words_of("text"), F.array().cast("array<string>")).alias("words"))
              .withColumn("length", F.size("words").cast("long")))
     write_parquet(split.select("id", "title", "length"), f"{root}/articles")
-    postings = (split.select("id", "length", F.explode("words").alias("word"))
+    total = spark.read.parquet(f"{root}/articles").agg(F.sum("length")).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism, -(-total // words_per_task))
+    # An article's words are counted where the article is.
+    postings = (split.select("id", "length", "words").repartition(parts, "id")
+                .select("id", "length", F.explode("words").alias("word"))
                 .groupBy("word", "id", "length").agg(F.count("*").alias("uses")).withColumn("shard", _shard("word")))
     order = ["shard", "word", "id"]
-    (postings.repartitionByRange(*order).sortWithinPartitions(*order)
+    (postings.repartitionByRange(parts, *order).sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy("shard").parquet(f"{root}/postings"))
     found = spark.read.schema(INDEX_SCHEMAS["postings"]).parquet(f"{root}/postings").groupBy("shard", "word").agg(F.count("*").alias("articles"))
     (found.repartition("shard").sortWithinPartitions("shard", "word")

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from clicklens.operators.search_index import build_index, search
+from clicklens.sources.files import list_data_files
 
 TEXTS = {
     "1": "Rivers and RIVERS: the river's course", "10": "rivers", "2": "Ein Fluß, drei Flüsse", "3": "", "4": None,
@@ -50,6 +51,14 @@ def test_a_search_reads_only_the_index_folders_of_its_words(spark, index):
     assert plan.count("PartitionFilters: [isnotnull(shard") == 2
 
 
+def test_tasks_that_index_grow_with_the_texts(spark, scratch):
+    rows = spark.range(300).selectExpr("string(id) AS id", "'T' AS title", "concat('a b c ', id, ' word', id % 50) AS text")
+    build_index(rows, scratch, words_per_task=50)
+    tasks = {path.rsplit("/", 1)[1][:len("part-00000")] for path in list_data_files(spark, f"{scratch}/postings")}
+    assert len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.read.parquet(f"{scratch}/postings").count() == 300 * 5
+
+
 def test_no_articles_and_no_phrases(spark, index, scratch):
     build_index(spark.createDataFrame([], "id string, title string, text string"), scratch)
     assert search(spark, scratch, spark.createDataFrame([("a",)], "phrase string")).count() == 0
