@@ -44,6 +44,17 @@ def test_a_passage_that_three_documents_share_stays_once(spark):
     assert {(r.kept, r.score, r.row) for r in rows} == {("own", 0.5, True)}
 
 
+def test_a_shared_passage_of_short_words_stays_once(spark):
+    """Made-up texts that share 60 words in 119 bytes, once with line breaks."""
+    words = [chr(97 + i * i % 26) for i in range(60)]
+    passage = " ".join(words)
+    rows = [(1, f"begin one {passage} end one"), (2, "begin two " + "\n".join(words) + " stop two"),
+            (3, f"begin three {' '.join(words[:49])} end three"), (4, passage), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert got == {1: rows[0][1], 2: "begin two  stop two", 3: rows[2][1]}
+
+
 def test_columns_named_like_a_stages_own_keep_their_values(spark):
     """Made-up texts in two invented languages."""
     rng = random.Random(8)
